@@ -1,0 +1,288 @@
+"""Extremely randomized trees and boosted stumps, grown level by level.
+
+Extra trees (Geurts et al., 2006): all trees grow together, one pass over
+the training rows per level.  The forest so far is broadcast; each partition
+routes its rows to their open nodes and, for each of the node's candidate
+splits (a random feature and a uniform random threshold between the node's
+minimum and maximum), sums class counts and per-feature minima and maxima of
+both sides.  Spark merges the partials per (tree, node, candidate, side);
+the driver keeps the candidate with the lowest weighted Gini impurity, and
+the kept sides' ranges seed the next level's candidates.
+
+Boosted stumps (real AdaBoost, SAMME.R): features are binned once at
+training-set quantiles; each round is one weighted aggregate per
+(feature, bin) with weights exp(-y D(x)) computed from the stumps so far.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from paysift.session import ship_package
+
+from paysift.operators.models.base import Classifier, FittedModel, n_features, sigmoid
+
+MAX_LEVELS = 64
+
+
+class Forest:
+    """Trees as flat node arrays; feature -1 marks a leaf."""
+
+    def __init__(self, n_trees: int):
+        self.feature = [[-1] for _ in range(n_trees)]
+        self.threshold = [[0.0] for _ in range(n_trees)]
+        self.left = [[-1] for _ in range(n_trees)]
+        self.right = [[-1] for _ in range(n_trees)]
+        self.value = [[0.0] for _ in range(n_trees)]
+        self.count = [[0] for _ in range(n_trees)]
+
+    def add_node(self, t: int, value: float, count: int) -> int:
+        for arr, v in ((self.feature, -1), (self.threshold, 0.0), (self.left, -1), (self.right, -1),
+                       (self.value, value), (self.count, count)):
+            arr[t].append(v)
+        return len(self.feature[t]) - 1
+
+    def arrays(self):
+        return [tuple(np.asarray(a[t]) for a in (self.feature, self.threshold, self.left, self.right,
+                                                 self.value))
+                for t in range(len(self.feature))]
+
+
+def route(x: np.ndarray, feature, threshold, left, right) -> np.ndarray:
+    """Node reached by each row (stops at leaves)."""
+    node = np.zeros(len(x), dtype=np.int64)
+    for _ in range(MAX_LEVELS + 2):
+        f = feature[node]
+        internal = f >= 0
+        if not internal.any():
+            break
+        idx = np.nonzero(internal)[0]
+        go_left = x[idx, f[idx]] <= threshold[node[idx]]
+        node[idx] = np.where(go_left, left[node[idx]], right[node[idx]])
+    return node
+
+
+def _level_fn(trees, open_cands: dict, d: int):
+    """Partials of candidate splits of the open nodes, per partition."""
+    def run(batches):
+        recs = []
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf["features"].to_numpy())
+            y = pdf["label"].to_numpy()
+            for t, (feat, thr, le, ri, _) in enumerate(trees):
+                cands = open_cands.get(t)
+                if not cands:
+                    continue
+                node = route(x, feat, thr, le, ri)
+                for nd, cl in cands.items():
+                    rows = np.nonzero(node == nd)[0]
+                    if len(rows) == 0:
+                        continue
+                    xr, yr = x[rows], y[rows]
+                    for k, (f, th) in enumerate(cl):
+                        side = (xr[:, f] > th).astype(int)
+                        for s in (0, 1):
+                            m = side == s
+                            if not m.any():
+                                continue
+                            xs = xr[m]
+                            recs.append((t, nd, k, s, int((yr[m] == 0).sum()), int((yr[m] == 1).sum()),
+                                         xs.min(axis=0).tolist(), xs.max(axis=0).tolist()))
+        yield pd.DataFrame(recs, columns=["tree", "node", "k", "side", "n0", "n1", "mn", "mx"])
+    return run
+
+
+def _gini(n0, n1):
+    n = n0 + n1
+    return 0.0 if n == 0 else 1.0 - (n0 / n) ** 2 - (n1 / n) ** 2
+
+
+class ForestModel(FittedModel):
+    def __init__(self, forest: Forest):
+        self.trees = forest.arrays()
+
+    def transform(self, df: DataFrame, features: str = "features") -> DataFrame:
+        trees = self.trees
+
+        def run(batches):
+            for pdf in batches:
+                if pdf.empty:
+                    yield pdf.assign(score=pd.Series(dtype=float))
+                    continue
+                x = np.stack(pdf[features].to_numpy())
+                acc = np.zeros(len(x))
+                for feat, thr, le, ri, val in trees:
+                    acc += val[route(x, feat, thr, le, ri)]
+                yield pdf.assign(score=acc / len(trees))
+        schema = T.StructType([*df.schema.fields, T.StructField("score", T.DoubleType())])
+        ship_package(df.sparkSession)
+        return df.mapInPandas(run, schema).withColumn("prediction", (F.col("score") > 0.5).cast("int"))
+
+    def score_column(self, x: Column) -> Column:
+        raise NotImplementedError("forest scores run in mapInPandas; use transform")
+
+
+class ExtraTrees(Classifier):
+    """n_trees trees on all rows, floor(sqrt(d)) random (feature, threshold)
+    candidates per node, best Gini kept, grown until pure."""
+    name = "extra_trees"
+
+    def __init__(self, n_trees: int = 10, seed: int = 0, max_levels: int = MAX_LEVELS):
+        self.n_trees, self.seed, self.max_levels = n_trees, seed, max_levels
+
+    def fit(self, df: DataFrame) -> ForestModel:
+        d = n_features(df)
+        k = max(1, int(math.isqrt(d)))
+        rng = np.random.default_rng(self.seed)
+        x = F.col("features")
+        data = df.select("features", "label").persist()
+        r = data.agg(F.count_if(F.col("label") == 0).alias("n0"), F.count_if(F.col("label") == 1).alias("n1"),
+                     *[F.min(x[j]).alias(f"mn{j}") for j in range(d)],
+                     *[F.max(x[j]).alias(f"mx{j}") for j in range(d)]).first()
+        forest = Forest(self.n_trees)
+        root = (r["n0"], r["n1"], np.array([r[f"mn{j}"] for j in range(d)], float),
+                np.array([r[f"mx{j}"] for j in range(d)], float))
+        pending = {}
+        for t in range(self.n_trees):
+            forest.value[t][0] = root[1] / max(root[0] + root[1], 1)
+            forest.count[t][0] = root[0] + root[1]
+            pending[(t, 0)] = root
+        for _level in range(self.max_levels):
+            open_cands: dict[int, dict[int, list]] = {}
+            for (t, nd), (n0, n1, mn, mx) in pending.items():
+                varying = np.nonzero(mx > mn)[0]
+                if n0 == 0 or n1 == 0 or n0 + n1 < 2 or len(varying) == 0:
+                    continue
+                feats = rng.choice(varying, size=min(k, len(varying)), replace=False)
+                open_cands.setdefault(t, {})[nd] = [(int(f), float(rng.uniform(mn[f], mx[f])))
+                                                    for f in feats]
+            if not open_cands:
+                break
+            ship_package(data.sparkSession)
+            parts = data.mapInPandas(_level_fn(forest.arrays(), open_cands, d),
+                                     "tree int, node int, k int, side int, n0 long, n1 long, "
+                                     "mn array<double>, mx array<double>")
+            stats = (parts.groupBy("tree", "node", "k", "side")
+                     .agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"),
+                          *[F.min(F.col("mn")[j]).alias(f"mn{j}") for j in range(d)],
+                          *[F.max(F.col("mx")[j]).alias(f"mx{j}") for j in range(d)]).collect())
+            by_node: dict = {}
+            for s in stats:
+                by_node.setdefault((s["tree"], s["node"]), {}).setdefault(s["k"], {})[s["side"]] = (
+                    s["n0"], s["n1"], np.array([s[f"mn{j}"] for j in range(d)], float),
+                    np.array([s[f"mx{j}"] for j in range(d)], float))
+            pending = {}
+            for (t, nd), cands in by_node.items():
+                best, best_imp = None, None
+                for kk, sides in sorted(cands.items()):
+                    if 0 not in sides or 1 not in sides:
+                        continue
+                    a, b = sides[0], sides[1]
+                    na, nb = a[0] + a[1], b[0] + b[1]
+                    imp = (na * _gini(a[0], a[1]) + nb * _gini(b[0], b[1])) / (na + nb)
+                    if best_imp is None or imp < best_imp:
+                        best, best_imp = kk, imp
+                if best is None:
+                    continue
+                f, th = open_cands[t][nd][best]
+                sides = cands[best]
+                forest.feature[t][nd], forest.threshold[t][nd] = f, th
+                for s, attr in ((0, forest.left), (1, forest.right)):
+                    n0, n1, mn, mx = sides[s]
+                    child = forest.add_node(t, n1 / (n0 + n1), n0 + n1)
+                    attr[t][nd] = child
+                    pending[(t, child)] = sides[s]
+        data.unpersist()
+        return ForestModel(forest)
+
+
+class ExtraTree(ExtraTrees):
+    """One extremely randomized tree."""
+    name = "extra_tree"
+
+    def __init__(self, seed: int = 0):
+        super().__init__(n_trees=1, seed=seed)
+
+
+class StumpModel(FittedModel):
+    def __init__(self, edges, stumps, n_rounds):
+        self.edges, self.stumps, self.n_rounds = edges, stumps, n_rounds
+
+    def decision(self, x: Column) -> Column:
+        acc = F.lit(0.0)
+        for f, b, a_left, a_right in self.stumps:
+            acc = acc + F.when(x[f] <= F.lit(float(self.edges[f][b])), F.lit(a_left)).otherwise(F.lit(a_right))
+        return acc
+
+    def score_column(self, x: Column) -> Column:
+        return sigmoid(F.lit(2.0 / max(self.n_rounds, 1)) * self.decision(x))
+
+
+class AdaBoostStumps(Classifier):
+    """Real AdaBoost (SAMME.R) of depth-1 trees, learning rate 1: each stump
+    adds h = log(p1 / p0) / 2 of its leaf's weighted class shares, and row
+    weights are exp(-y D) with y = -1/+1 and D the sum of stumps so far."""
+    name = "adaboost"
+
+    def __init__(self, n_rounds: int = 50, n_bins: int = 256):
+        self.n_rounds, self.n_bins = n_rounds, n_bins
+
+    def fit(self, df: DataFrame) -> StumpModel:
+        d = n_features(df)
+        x = F.col("features")
+        probs = [i / self.n_bins for i in range(1, self.n_bins)]
+        q = df.agg(*[F.percentile_approx(x[j], probs, 10_000).alias(f"q{j}") for j in range(d)],
+                   *[F.max(x[j]).alias(f"m{j}") for j in range(d)]).first()
+        edges = [sorted(set(q[f"q{j}"]) | {q[f"m{j}"]}) for j in range(d)]
+        def below(v):
+            return lambda e: e < v
+        bins = F.array(*[F.size(F.filter(F.array(*[F.lit(float(e)) for e in edges[j]]), below(x[j])))
+                         for j in range(d)])
+        data = df.select(F.when(F.col("label") == 1, 1.0).otherwise(-1.0).alias("_y"),
+                         bins.alias("_b")).persist()
+        eps = np.finfo(float).eps
+        stumps = []
+        decision = F.lit(0.0)
+        for _ in range(self.n_rounds):
+            w = F.exp(F.least(-F.col("_y") * decision, F.lit(700.0)))
+            rows = (data.select("_y", w.alias("_w"), F.posexplode("_b").alias("f", "bin"))
+                    .groupBy("f", "bin")
+                    .agg(F.sum(F.when(F.col("_y") > 0, F.col("_w")).otherwise(0.0)).alias("w1"),
+                         F.sum(F.when(F.col("_y") < 0, F.col("_w")).otherwise(0.0)).alias("w0"))
+                    .collect())
+            per: dict = {}
+            for r in rows:
+                per.setdefault(r["f"], {})[r["bin"]] = (r["w0"], r["w1"])
+            best = None
+            for f, table in per.items():
+                ordered = sorted(table.items())
+                t0 = sum(v[0] for _, v in ordered)
+                t1 = sum(v[1] for _, v in ordered)
+                c0 = c1 = 0.0
+                for b, (w0, w1) in ordered[:-1]:
+                    c0, c1 = c0 + w0, c1 + w1
+                    r0, r1 = t0 - c0, t1 - c1
+                    imp = (c0 + c1) * _gini(c0, c1) + (r0 + r1) * _gini(r0, r1)
+                    if best is None or imp < best[0] - 1e-12:
+                        best = (imp, f, b, (c0, c1), (r0, r1))
+            if best is None:
+                break
+            _, f, b, (l0, l1), (r0, r1) = best
+
+            def half_log(w0, w1):
+                p1 = min(max(w1 / (w0 + w1), eps), 1 - eps)
+                return 0.5 * math.log(p1 / (1 - p1))
+            stump = (int(f), int(b), half_log(l0, l1), half_log(r0, r1))
+            stumps.append(stump)
+            xb = F.col("_b")[stump[0]]
+            decision = decision + F.when(xb <= F.lit(stump[1]), F.lit(stump[2])).otherwise(F.lit(stump[3]))
+        data.unpersist()
+        return StumpModel(edges, stumps, len(stumps))
