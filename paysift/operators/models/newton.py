@@ -80,3 +80,67 @@ def fit_logistic(df: DataFrame, d: int, cs: list[float], holdouts: list[int],
         if biggest < tol:
             break
     return W
+
+
+def _sum_partials(part: DataFrame, k: int, width: int) -> np.ndarray:
+    sums = (part.select("model", F.posexplode("v").alias("i", "x"))
+            .groupBy("model", "i").agg(F.sum("x").alias("x")).collect())
+    vec = np.zeros((k, width))
+    for r in sums:
+        vec[r["model"], r["i"]] = r["x"]
+    return vec
+
+
+def logistic_hessian(df: DataFrame, d: int, w: np.ndarray, C: float) -> np.ndarray:
+    """The penalised Hessian I' + C X'SX at w (intercept unpenalised)."""
+    data = df.select("features", "label", F.lit(0).alias("fold"))
+    fn = _partials(w[None, :].copy(), np.array([-1]), np.array([C]))
+    ship_package(data.sparkSession)
+    vec = _sum_partials(data.mapInPandas(fn, "model int, v array<double>"), 1, (d + 1) + (d + 1) ** 2)
+    pen = np.eye(d + 1)
+    pen[d, d] = 0.0
+    return vec[0, d + 1:].reshape(d + 1, d + 1) + pen
+
+
+def _hinge_partials(w: np.ndarray, target: float):
+    def run(batches):
+        d1 = len(w)
+        acc = np.zeros(d1 + d1 * d1 + 1)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf["features"].to_numpy())
+            x = np.hstack([x, np.ones((len(x), 1))])
+            y = np.where(pdf["label"].to_numpy() == 1, 1.0, -1.0)
+            act = y * (x @ w) < target
+            xa, ya = x[act], y[act]
+            acc[:d1] += xa.T @ ya
+            acc[d1:d1 + d1 * d1] += (xa.T @ xa).ravel()
+            acc[-1] += act.sum()
+        yield pd.DataFrame({"model": [0], "v": [acc.tolist()]})
+    return run
+
+
+def fit_squared_hinge(df: DataFrame, d: int, C: float, target: float = 1.0,
+                      max_iter: int = 30, tol: float = 1e-8) -> np.ndarray:
+    """Minimise |w|^2 / 2 + C sum of max(0, target - y f)^2 by generalised
+    Newton steps; each step sums X'X and X'y over the rows inside the margin
+    with NumPy per partition.  Returns w with the intercept last."""
+    pen = np.eye(d + 1)
+    pen[d, d] = 0.0
+    w = np.zeros(d + 1)
+    data = df.select("features", "label")
+    ship_package(data.sparkSession)
+    width = (d + 1) + (d + 1) ** 2 + 1
+    for _ in range(max_iter):
+        vec = _sum_partials(data.mapInPandas(_hinge_partials(w.copy(), target), "model int, v array<double>"),
+                            1, width)[0]
+        xy = vec[:d + 1]
+        A = vec[d + 1:d + 1 + (d + 1) ** 2].reshape(d + 1, d + 1)
+        H = pen + 2 * C * A
+        g = pen @ w + 2 * C * (A @ w - target * xy)
+        step = np.linalg.lstsq(H, g, rcond=None)[0]
+        w = w - step
+        if float(np.abs(step).max()) < tol * (1.0 + float(np.abs(w).max())):
+            break
+    return w
