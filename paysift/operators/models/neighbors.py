@@ -101,3 +101,84 @@ class KNeighbors(Classifier):
         ref = df.select(F.col("txn_id").alias("rid"), "features",
                         F.col("label").cast("int").alias("rlabel")).persist()
         return KNNModel(ref, self.k)
+
+
+class ApproxKNNModel(FittedModel):
+    def __init__(self, reference: DataFrame, scaler, planes: np.ndarray, offsets: np.ndarray,
+                 width: float, k: int, block_rows: int):
+        self.reference, self.scaler = reference, scaler
+        self.planes, self.offsets, self.width = planes, offsets, width
+        self.k, self.block_rows = k, block_rows
+
+    def _buckets(self, df: DataFrame, feat: str) -> DataFrame:
+        """Explode rows to (table, bucket): per table, the cell of a few
+        random projections of the scaled features."""
+        z = self.scaler.columns(F.col(feat))
+        keys = []
+        for t in range(self.planes.shape[0]):
+            cells = [F.floor((sum((z[j] * F.lit(float(self.planes[t, p, j])) for j in range(len(z))),
+                                  F.lit(0.0)) + F.lit(float(self.offsets[t, p]))) / F.lit(self.width))
+                     for p in range(self.planes.shape[1])]
+            keys.append(F.struct(F.lit(t).alias("tbl"), F.xxhash64(*cells).alias("bucket")))
+        return df.withColumn("_k", F.explode(F.array(*keys))).select("*", "_k.tbl", "_k.bucket").drop("_k")
+
+    def neighbours(self, q: DataFrame) -> DataFrame:
+        ref = self._buckets(self.reference, "features")
+        sizes = ref.groupBy("tbl", "bucket").agg(F.count(F.lit(1)).alias("_n"))
+        sizes = sizes.withColumn("_subs", F.ceil(F.col("_n") / F.lit(self.block_rows)).cast("int"))
+        ref = ref.join(sizes, ["tbl", "bucket"]).withColumn("sub", F.pmod(F.xxhash64("rid"), F.col("_subs")))
+        qb = self._buckets(q, "features").join(sizes, ["tbl", "bucket"])
+        # A hot bucket's reference rows are split into sub-blocks of bounded
+        # size; its query rows visit every sub-block.
+        qb = qb.withColumn("sub", F.explode(F.sequence(F.lit(0), F.col("_subs") - 1))).withColumn(
+            "sub", F.col("sub").cast("long"))
+        ship_package(q.sparkSession)
+        cand = (qb.select("tbl", "bucket", "sub", "qid", "features").groupBy("tbl", "bucket", "sub")
+                .cogroup(ref.select("tbl", "bucket", "sub", "rid", "features", "rlabel")
+                         .groupBy("tbl", "bucket", "sub"))
+                .applyInPandas(_local_topk(self.k), "qid long, rid long, dist double, rlabel int"))
+        cand = cand.groupBy("qid", "rid").agg(F.min("dist").alias("dist"), F.first("rlabel").alias("rlabel"))
+        w = Window.partitionBy("qid").orderBy("dist", "rid")
+        top = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= self.k).persist()
+        full = top.groupBy("qid").count().where(F.col("count") >= self.k).select("qid")
+        # Query rows with fewer than k candidates get the exact search.
+        rest = q.join(full, "qid", "left_anti")
+        exact = nearest_neighbours(rest, self.reference, self.k, self.block_rows)
+        return top.join(full, "qid", "left_semi").unionByName(exact.select(*top.columns))
+
+    def transform(self, df: DataFrame, features: str = "features") -> DataFrame:
+        q = df.select(F.col("txn_id").alias("qid"), F.col(features).alias("features"))
+        votes = self.neighbours(q).groupBy("qid").agg((F.sum("rlabel") / F.count(F.lit(1))).alias("score"))
+        return (df.join(votes.withColumnRenamed("qid", "txn_id"), "txn_id", "left")
+                .withColumn("prediction", (F.col("score") > 0.5).cast("int")))
+
+    def score_column(self, x: Column) -> Column:
+        raise NotImplementedError("neighbour scores need a join; use transform")
+
+
+class ApproxKNeighbors(Classifier):
+    """k nearest neighbours among candidates that share a random-projection
+    bucket (Datar et al., 2004) in any of several tables; rows left with
+    fewer than k candidates are searched exactly.  Distances are Euclidean
+    on the raw features, as in KNeighbors."""
+    name = "knn_approx"
+
+    def __init__(self, k: int = 5, n_tables: int = 4, n_projections: int = 2, width: float = 0.25,
+                 seed: int = 0, block_rows: int = BLOCK_ROWS):
+        self.k, self.n_tables, self.n_proj, self.width = k, n_tables, n_projections, width
+        self.seed, self.block_rows = seed, block_rows
+
+    def fit(self, df: DataFrame) -> ApproxKNNModel:
+        from paysift.operators.models.base import Scaler, n_features
+        d = n_features(df)
+        per = Scaler.fit(df, d)
+        # One common scale for every feature keeps the raw Euclidean geometry.
+        spread = per.std * per.maxabs
+        common = float(spread.max()) if spread.max() > 0 else 1.0
+        sc = Scaler(np.full(d, common), per.mean * per.maxabs / common, np.ones(d))
+        rng = np.random.default_rng(self.seed)
+        planes = rng.normal(size=(self.n_tables, self.n_proj, d))
+        offsets = rng.uniform(0, self.width, size=(self.n_tables, self.n_proj))
+        ref = df.select(F.col("txn_id").alias("rid"), "features",
+                        F.col("label").cast("int").alias("rlabel")).persist()
+        return ApproxKNNModel(ref, sc, planes, offsets, self.width, self.k, self.block_rows)

@@ -49,3 +49,10 @@ def decision_tree(spark, data_dir): return _job("decision_tree")(spark, data_dir
 def extra_tree(spark, data_dir): return _job("extra_tree")(spark, data_dir)
 def lda(spark, data_dir): return _job("lda")(spark, data_dir)
 def qda(spark, data_dir): return _job("qda")(spark, data_dir)
+
+
+def knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five nearest neighbours from random-projection buckets (exact search
+    for rows with too few candidates); fit on train, score test."""
+    from paysift.operators.models.neighbors import ApproxKNeighbors
+    return fit_train_score_test(spark, data_dir, ApproxKNeighbors())
