@@ -11,11 +11,11 @@ from paysift.operators.ranking import interpolated_quantiles
 def quantile_cut(df: DataFrame, score: str, q: float) -> float | None:
     """The exact q-quantile of score, interpolated between order statistics."""
     long = df.select(F.lit("s").alias("g"), F.col(score).cast("double").alias("v")).where(
-        F.col("v").isNotNull())
+        F.col("v").isNotNull()).persist()
     n = long.count()
-    if n == 0:
-        return None
-    return interpolated_quantiles(long, "g", "v", {"s": n}, [q])[("s", q)]
+    cut = interpolated_quantiles(long, "g", "v", {"s": n}, [q])[("s", q)] if n else None
+    long.unpersist()
+    return cut
 
 
 def flag_above_quantile(df: DataFrame, score: str = "score", contamination: float = 0.12) -> DataFrame:

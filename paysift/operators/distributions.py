@@ -66,7 +66,7 @@ def density_histogram(df: DataFrame, col: str, max_bins: int = 50) -> DataFrame:
     """Unit-area histogram with Freedman-Diaconis bins, at most max_bins:
     (bin, lo, hi, n, density)."""
     spark = df.sparkSession
-    long = unpivot_values(df, [col])
+    long = unpivot_values(df, [col]).persist()
     r = long.agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("lo"),
                  F.max("value").alias("hi")).collect()[0]
     n = r["n"]
@@ -74,6 +74,7 @@ def density_histogram(df: DataFrame, col: str, max_bins: int = 50) -> DataFrame:
         return spark.createDataFrame([], "bin int, lo double, hi double, n bigint, density double")
     q = interpolated_quantiles(long, "column_name", "value", {col: n}, [0.25, 0.75])
     iqr = q[(col, 0.75)] - q[(col, 0.25)]
+    long.unpersist()
     k = freedman_diaconis_bins(n, r["lo"], r["hi"], iqr, max_bins)
     h = fixed_histogram(df, col, k)
     return h.withColumn("density", F.col("n") / (F.lit(float(n)) * (F.col("hi") - F.col("lo"))))

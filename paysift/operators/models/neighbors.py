@@ -25,9 +25,11 @@ BLOCK_ROWS = 20_000
 
 
 def _scaled_sq_dist(q: np.ndarray, r: np.ndarray) -> np.ndarray:
-    """Squared Euclidean distances, computed per pair of rows on values
-    divided by a common scale, so that very large inputs do not overflow."""
-    scale = max(np.abs(q).max(initial=0.0), np.abs(r).max(initial=0.0), 1.0)
+    """Squared Euclidean distances per pair of rows.  Very large inputs are
+    first divided by a power of two, which is exact, so squares stay finite
+    and equal distances stay equal."""
+    big = max(np.abs(q).max(initial=0.0), np.abs(r).max(initial=0.0))
+    scale = 1.0 if big < 1e150 else float(2.0 ** (np.frexp(big)[1]))
     qs, rs = q / scale, r / scale
     d = ((qs[:, None, :] - rs[None, :, :]) ** 2).sum(axis=2)
     return d, scale
@@ -49,8 +51,9 @@ def _local_topk(k: int):
             order = np.lexsort((np.broadcast_to(rid, d2.shape), d2), axis=1)[:, :kk]
             for i in range(order.shape[0]):
                 for j in order[i]:
+                    # Squared distance: ranking on it keeps ties that sqrt would merge.
                     out.append((int(qpdf["qid"].iat[start + i]), int(rid[j]),
-                                float(math.sqrt(d2[i, j]) * scale), int(rlab[j])))
+                                float(d2[i, j] * scale * scale), int(rlab[j])))
         return pd.DataFrame(out, columns=["qid", "rid", "dist", "rlabel"])
     return run
 
@@ -58,7 +61,8 @@ def _local_topk(k: int):
 def nearest_neighbours(query: DataFrame, reference: DataFrame, k: int = 5,
                        block_rows: int = BLOCK_ROWS) -> DataFrame:
     """(qid, rid, dist, rlabel, rank) of the k nearest reference rows per
-    query row.  query: (qid, features); reference: (rid, features, rlabel)."""
+    query row, dist being the squared Euclidean distance.
+    query: (qid, features); reference: (rid, features, rlabel)."""
     nq, nr = query.count(), reference.count()
     bq, br = max(1, math.ceil(nq / block_rows)), max(1, math.ceil(nr / block_rows))
     qb = query.withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(bq)))

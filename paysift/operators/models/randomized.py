@@ -276,12 +276,16 @@ class AdaBoostStumps(Classifier):
             if best is None:
                 break
             _, f, b, (l0, l1), (r0, r1) = best
+            if l0 + l1 + r0 + r1 <= 0:
+                break
 
             def half_log(w0, w1):
-                p1 = min(max(w1 / (w0 + w1), eps), 1 - eps)
+                p1 = min(max(w1 / (w0 + w1), eps), 1 - eps) if w0 + w1 > 0 else 0.5
                 return 0.5 * math.log(p1 / (1 - p1))
             stump = (int(f), int(b), half_log(l0, l1), half_log(r0, r1))
             stumps.append(stump)
+            if min(l0, l1) + min(r0, r1) <= 0:
+                break
             xb = F.col("_b")[stump[0]]
             decision = decision + F.when(xb <= F.lit(stump[1]), F.lit(stump[2])).otherwise(F.lit(stump[3]))
         data.unpersist()

@@ -60,13 +60,14 @@ def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
     """Per column: count, mean, sample std (null below 2 values), min,
     interpolated quartiles and max."""
     spark = df.sparkSession
-    long = unpivot_values(df, cols)
+    long = unpivot_values(df, cols).persist()
     stats = {r["column_name"]: r for r in long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
         F.max("value").alias("max")).collect()}
     counts = {c: (stats[c]["count"] if c in stats else 0) for c in cols}
     quart = interpolated_quantiles(long, "column_name", "value", counts, QUARTILES)
+    long.unpersist()
     rows = []
     for c in cols:
         s = stats.get(c)

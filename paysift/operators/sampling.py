@@ -76,15 +76,21 @@ def train_test_split(df: DataFrame, test_size: float = 0.3, seed: int = 1,
 def train_test_validation_split(df: DataFrame, test_size: float = 0.3, seed: int = 1,
                                 id_col: str = "txn_id") -> DataFrame:
     """Adds `split` in train/test/validation: the holdout of train_test_split,
-    whose first ceil(h / 2) rows in H('holdout', seed) are validation."""
+    whose first ceil(h / 2) rows in H('holdout', seed) are validation.
+
+    Both cuts are found first; the labels are then one column expression, so
+    no join is needed.
+    """
     n = df.count()
-    first = train_test_split(df, test_size, seed, id_col, total=n)
     h = _ceil_share(test_size, n)
-    hold = first.where(F.col("split") == "test")
-    marked = first_in_hash_order(hold, math.ceil(h / 2), "holdout", seed, id_col, total=h)
-    hold_ids = marked.select(id_col, F.when(F.col("_first"), "validation").otherwise("test").alias("_s"))
-    return (first.join(hold_ids, id_col, "left")
-                 .withColumn("split", F.coalesce(F.col("_s"), F.col("split"))).drop("_s"))
+    hs = df.withColumn("_hs", hash_order_key("split", seed, id_col)).withColumn(
+        "_hh", hash_order_key("holdout", seed, id_col))
+    cut1 = kth_by_hash(hs, "_hs", id_col, h, n)
+    in_hold = within_first("_hs", id_col, cut1)
+    cut2 = kth_by_hash(hs.where(in_hold), "_hh", id_col, math.ceil(h / 2), h)
+    label = (F.when(~in_hold, F.lit("train"))
+             .when(within_first("_hh", id_col, cut2), F.lit("validation")).otherwise(F.lit("test")))
+    return hs.withColumn("split", label).drop("_hs", "_hh")
 
 
 def shuffle_split(df: DataFrame, n_splits: int = 5, test_share: float = 0.2, seed: int = 0,

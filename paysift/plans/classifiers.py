@@ -32,7 +32,12 @@ def adaboost(spark, data_dir): return _job("adaboost")(spark, data_dir)
 def bagging(spark, data_dir): return _job("bagging")(spark, data_dir)
 def extra_trees(spark, data_dir): return _job("extra_trees")(spark, data_dir)
 def gradient_boosting(spark, data_dir): return _job("gradient_boosting")(spark, data_dir)
-def random_forest(spark, data_dir): return _job("random_forest")(spark, data_dir)
+def random_forest(spark, data_dir):
+    """The saved 100-tree forest (fitted on train once) applied to test."""
+    from paysift.plans.forests import forest_model
+    test = common.model_input(spark, data_dir).where(F.col("split") == "test")
+    return (forest_model(spark, data_dir).transform(test)
+            .select("txn_id", F.col("label").alias("isFraud"), "prediction", "score"))
 def gaussian_process(spark, data_dir): return _job("gaussian_process")(spark, data_dir)
 def logistic_regression_cv(spark, data_dir): return _job("logistic_regression_cv")(spark, data_dir)
 def passive_aggressive(spark, data_dir): return _job("passive_aggressive")(spark, data_dir)

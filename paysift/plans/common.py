@@ -49,19 +49,24 @@ def encoded_balanced(spark: SparkSession, data_dir: str, seed: int = 0) -> DataF
     return features.encode_for_model(balanced(spark, data_dir, seed)).select("txn_id", *SOURCE_COLUMNS)
 
 
+def split_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The balanced subset with `split` (train, test or validation) of the
+    70/15/15 split.  Persisted."""
+    return _cached(spark, ("split_balanced", data_dir), lambda: sampling.train_test_validation_split(
+        balanced(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK))
+
+
 def splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """(txn_id, isFraud, split) of the 70/15/15 split of the balanced subset."""
-    return _cached(spark, ("splits", data_dir), lambda: sampling.train_test_validation_split(
-        balanced(spark, data_dir).select("txn_id", "isFraud")).persist(StorageLevel.MEMORY_AND_DISK))
+    return split_balanced(spark, data_dir).select("txn_id", "isFraud", "split")
 
 
 def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """(txn_id, features, label, split): the nine features of every split row
     with no null feature.  Persisted; the models fit on its train rows."""
     def build():
-        feats, _ = features.assemble(balanced(spark, data_dir))
-        s = splits(spark, data_dir).select("txn_id", "split")
-        return feats.join(s, "txn_id").persist(StorageLevel.MEMORY_AND_DISK)
+        feats, _ = features.assemble(split_balanced(spark, data_dir), keep=["split"])
+        return feats.persist(StorageLevel.MEMORY_AND_DISK)
     return _cached(spark, ("model_input", data_dir), build)
 
 
