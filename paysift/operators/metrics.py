@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.functions.columns import safe_ratio
-from paysift.operators.ranking import quantile_buckets, running_totals
+from paysift.operators.ranking import running_totals
 
 
 def latest_scores(scores: DataFrame, keys: tuple[str, str] = ("txn_id", "model"),
@@ -110,15 +110,20 @@ def ranking_metrics(df: DataFrame, group: list[str], label: str = "label", score
 
 
 def approx_roc_auc(df: DataFrame, group: list[str], label: str = "label", score: str = "score",
-                   n_buckets: int = 2048) -> DataFrame:
-    """ROC AUC from class counts per approximate-quantile bucket of the score:
-    pairs inside one bucket count half, so the error is at most the share of
-    positive-negative pairs that share a bucket (about 1 / n_buckets).  Works
-    from a bounded summary; no sort of the scores."""
-    b = quantile_buckets(df, group, score, n_buckets)
-    per = b.groupBy(*group, "_bucket").agg(F.count_if(F.col(label) == 1).alias("pos"),
-                                           F.count_if(F.col(label) == 0).alias("neg"))
-    # Bucket totals: at most n_buckets rows per group.
+                   n_bins: int = 65_536) -> DataFrame:
+    """ROC AUC from class counts in n_bins equal-width score bins per group:
+    pairs inside one bin count half, so the error is at most half the share
+    of positive-negative pairs that share a bin.  One pass for the ranges,
+    one for the counts; no sort of the scores, and at most n_bins count rows
+    per group."""
+    s = F.col(score)
+    rng = df.groupBy(*group).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
+    width = F.col("_hi") - F.col("_lo")
+    b = F.when(width > 0, F.least(F.floor((s - F.col("_lo")) / width * F.lit(n_bins)), F.lit(n_bins - 1))) \
+         .otherwise(F.lit(0))
+    per = (df.join(rng, group).withColumn("_bucket", b)
+           .groupBy(*group, "_bucket").agg(F.count_if(F.col(label) == 1).alias("pos"),
+                                           F.count_if(F.col(label) == 0).alias("neg")))
     w = Window.partitionBy(*group).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     per = per.withColumn("_above", F.coalesce(F.sum("pos").over(w), F.lit(0)))
     agg = per.groupBy(*group).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),

@@ -144,3 +144,24 @@ def test_filters_reach_the_scan(spark, root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(model), EqualTo(model,rules_v2)]" in plan
     assert "ReadSchema: struct<txn_id:bigint,model:string>" in plan
+
+
+def test_hash_cut_narrows_by_prefix(spark, monkeypatch):
+    from paysift.functions.columns import hash_order_key
+    monkeypatch.setattr(ranking, "FINAL_CANDIDATES", 5)
+    df = spark.range(3000).withColumnRenamed("id", "txn_id").withColumn("_h", hash_order_key("t", 9))
+    rows = sorted((r["_h"], r["txn_id"]) for r in df.collect())
+    for k in (1, 17, 1500, 3000):
+        assert ranking.kth_by_hash(df, "_h", "txn_id", k) == rows[k - 1]
+
+
+def test_running_totals_match_cumsum(spark):
+    rng = np.random.default_rng(8)
+    vals = rng.permutation(2000).astype(float)
+    df = spark.createDataFrame([("a" if i % 3 else "b", float(v), 1) for i, v in enumerate(vals)],
+                               "g string, x double, one int")
+    out = ranking.running_totals(df, ["g"], "x", ["one", "x"], descending=True, n_buckets=16).collect()
+    for g in ("a", "b"):
+        rows = sorted((r for r in out if r["g"] == g), key=lambda r: -r["x"])
+        assert [r["pos"] for r in rows] == list(range(1, len(rows) + 1))
+        assert [r["cum_x"] for r in rows] == list(np.cumsum([r["x"] for r in rows]))
