@@ -51,15 +51,19 @@ def balance_classes(df: DataFrame, label: str = "isFraud", seed: int = 0,
                     id_col: str = "txn_id", persist: bool = True) -> DataFrame:
     """All fraud rows plus the first n_fraud legitimate rows in H('balance', seed)
     (all legitimate rows when they are fewer).  Persisted for reuse."""
-    counts = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
+    src = df.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = {r[label]: r["count"] for r in src.groupBy(label).count().collect()}
     n_fraud, n_legit = counts.get(1, 0), counts.get(0, 0)
-    fraud = df.where(F.col(label) == 1)
-    legit = df.where(F.col(label) == 0)
+    fraud = src.where(F.col(label) == 1)
+    legit = src.where(F.col(label) == 0)
     k = min(n_fraud, n_legit)
     chosen = first_in_hash_order(legit, k, "balance", seed, id_col, total=n_legit)
     out = union_samples(fraud, chosen.where("_first").drop("_first"))
     if persist:
+        # Materialise the subset, then release the full input it was cut from.
         out = out.persist(StorageLevel.MEMORY_AND_DISK)
+        out.count()
+        src.unpersist()
     return out
 
 

@@ -1,5 +1,5 @@
-"""DuckDB SQL for the clean transactions, shared by the reference queries
-that tests compare the jobs with.  Views: txn_log, txn_scores."""
+"""DuckDB SQL for the clean transactions, shared by the SQL statements that
+tests compare the jobs with.  Views: txn_log, txn_scores."""
 
 # The clean transactions as a CTE named `clean`.
 CLEAN_CTE = r"""
