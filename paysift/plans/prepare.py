@@ -15,8 +15,9 @@ from paysift.functions.columns import strip_prefix, type_code
 from paysift.operators import cleaning, features, sampling
 from paysift.plans import common
 from paysift.plans.sql_clean import BALANCED_CTE, CLEAN_CTE, ENCODED_CTE
-from paysift.schema import EXTRACT_SCHEMA, SOURCE_COLUMNS
+from paysift.schema import SOURCE_COLUMNS
 from paysift.session import output_dir
+from paysift.sources.csv_files import read_csv_folder, write_csv_folder
 from paysift.sources.tables import read_txn_log, read_txn_scores
 
 
@@ -161,17 +162,6 @@ def balanced_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_folder(spark, out)
 
 
-def write_csv_folder(df: DataFrame, path: str) -> None:
-    """Headered CSV, one header per file; doubles keep full precision."""
-    (df.write.mode("overwrite").option("header", True).option("emptyValue", "")
-       .option("nullValue", "").csv(path))
-
-
-def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.schema(EXTRACT_SCHEMA).option("header", True).option("nullValue", "")
-            .option("emptyValue", "").option("mode", "FAILFAST").csv(path))
-
-
 BALANCED_EXTRACT_SQL = CLEAN_CTE + BALANCED_CTE + ENCODED_CTE + "SELECT * FROM encoded"
 
 

@@ -165,3 +165,17 @@ def test_running_totals_match_cumsum(spark):
         rows = sorted((r for r in out if r["g"] == g), key=lambda r: -r["x"])
         assert [r["pos"] for r in rows] == list(range(1, len(rows) + 1))
         assert [r["cum_x"] for r in rows] == list(np.cumsum([r["x"] for r in rows]))
+
+
+def test_transaction_csv_round_trip(spark, root):
+    import tempfile
+
+    from paysift.schema import SOURCE_COLUMNS
+    from paysift.sources.csv_files import ingest_transactions_csv, write_csv_folder
+    src = spark.read.parquet(f"{root}/sf0.001/txn_log.parquet").select(*SOURCE_COLUMNS)
+    folder = tempfile.mkdtemp(prefix="paysift-csv-")
+    write_csv_folder(src, f"{folder}/csv")
+    stored = ingest_transactions_csv(spark, f"{folder}/csv", f"{folder}/stored")
+    assert stored.select("txn_id").distinct().count() == src.count()
+    assert sorted(map(tuple, stored.select(*SOURCE_COLUMNS).collect()), key=repr) == \
+        sorted(map(tuple, src.collect()), key=repr)
