@@ -12,19 +12,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.functions.columns import safe_ratio
-from paysift.operators.ranking import running_totals
+from paysift.operators.ranking import running_totals, small_side
 
 
 def latest_scores(scores: DataFrame, keys: tuple[str, str] = ("txn_id", "model"),
                   time_col: str = "scored_at") -> DataFrame:
     """Per (txn_id, model): the score of the latest scoring event (maybe null).
 
-    Repartitioning on txn_id first lets the aggregate and a later join on
-    txn_id share one exchange.
+    The aggregate combines rows map-side first, so a pair scored very many
+    times does not send all its rows to one task.
     """
     tid, model = keys
-    return (scores.repartition(tid)
-            .groupBy(tid, model)
+    return (scores.groupBy(tid, model)
             .agg(F.max_by("score", time_col).alias("score"), F.max(time_col).alias(time_col)))
 
 
@@ -59,11 +58,11 @@ def score_counts(df: DataFrame, group: list[str], label: str = "label", score: s
     totals tp and fp of rows scoring at or above it, the 1-based threshold
     position (descending) and the group totals P and N."""
     per = df.groupBy(*group, F.col(score).alias("threshold")).agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")).persist()
     cum = running_totals(per, group, "threshold", ["pos", "neg"], descending=True, position_col="rank")
     totals = per.groupBy(*group).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     return (cum.withColumnRenamed("cum_pos", "tp").withColumnRenamed("cum_neg", "fp")
-            .join(totals, group))
+            .join(small_side(totals), group))
 
 
 def roc_curve(df: DataFrame, group: list[str], label: str = "label", score: str = "score") -> DataFrame:
@@ -121,7 +120,7 @@ def approx_roc_auc(df: DataFrame, group: list[str], label: str = "label", score:
     width = F.col("_hi") - F.col("_lo")
     b = F.when(width > 0, F.least(F.floor((s - F.col("_lo")) / width * F.lit(n_bins)), F.lit(n_bins - 1))) \
          .otherwise(F.lit(0))
-    per = (df.join(rng, group).withColumn("_bucket", b)
+    per = (df.join(small_side(rng), group).withColumn("_bucket", b)
            .groupBy(*group, "_bucket").agg(F.count_if(F.col(label) == 1).alias("pos"),
                                            F.count_if(F.col(label) == 0).alias("neg")))
     w = Window.partitionBy(*group).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PREFIX_DIGITS = 4            # hex digits per narrowing pass: 65,536 buckets
+BROADCAST_ROWS = 100_000     # largest small side broadcast after a count
 FINAL_CANDIDATES = 200_000   # rows ranked by a bounded top-k at the end
 VALUE_BINS = 1024            # bins per narrowing pass of order_statistics
 
@@ -150,6 +151,12 @@ def interpolated_quantiles(long_df: DataFrame, group_col: str, value_col: str,
     return out
 
 
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """df marked for broadcast when a count shows it has at most max_rows
+    rows; otherwise left to a shuffle join (and AQE's skew handling)."""
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def quantile_buckets(df: DataFrame, part_cols: list[str], order_col: str,
                      n_buckets: int = 256, accuracy: int = 10_000) -> DataFrame:
     """Adds `_bucket`: the approximate-quantile bucket of order_col within its
@@ -158,7 +165,7 @@ def quantile_buckets(df: DataFrame, part_cols: list[str], order_col: str,
     bounds = (df.groupBy(*part_cols)
               .agg(F.percentile_approx(order_col, probs, accuracy).alias("_bounds")))
     x = F.col(order_col)
-    return (df.join(bounds, part_cols, "left")
+    return (df.join(small_side(bounds), part_cols, "left")
               .withColumn("_bucket", F.size(F.array_distinct(
                   F.filter("_bounds", lambda b: b < x))))
               .drop("_bounds"))
@@ -183,7 +190,7 @@ def running_totals(df: DataFrame, part_cols: list[str], order_col: str,
     row_order = F.col(order_col).desc() if descending else F.col(order_col).asc()
     inner = Window.partitionBy(*part_cols, "_bucket").orderBy(row_order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    out = b.join(offsets, [*part_cols, "_bucket"])
+    out = b.join(small_side(offsets), [*part_cols, "_bucket"])
     out = out.withColumn(position_col, (F.row_number().over(
         Window.partitionBy(*part_cols, "_bucket").orderBy(row_order)) + F.col("_off_n")).cast("int"))
     for c in sum_cols:

@@ -52,27 +52,28 @@ def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC points per model at every distinct score."""
-    return metrics.roc_curve(common.scored(spark, data_dir), G)
+    return metrics.roc_curve(common.scored(spark, data_dir).persist(), G)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC AUC per model, ties counting half."""
-    return metrics.ranking_metrics(common.scored(spark, data_dir), G).select("model", "roc_auc")
+    return metrics.ranking_metrics(common.scored(spark, data_dir).persist(), G).select("model", "roc_auc")
 
 
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision-recall points per model at every distinct score."""
-    return metrics.pr_curve(common.scored(spark, data_dir), G)
+    return metrics.pr_curve(common.scored(spark, data_dir).persist(), G)
 
 
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Step-wise average precision per model."""
-    return metrics.ranking_metrics(common.scored(spark, data_dir), G).select("model", "average_precision")
+    return metrics.ranking_metrics(common.scored(spark, data_dir).persist(), G).select(
+        "model", "average_precision")
 
 
 def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC AUC per model from quantile-bucket class counts."""
-    return metrics.approx_roc_auc(common.scored(spark, data_dir), G).where(
+    return metrics.approx_roc_auc(common.scored(spark, data_dir).persist(), G).where(
         F.col("roc_auc_approx").isNotNull())
 
 

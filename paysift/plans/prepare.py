@@ -106,9 +106,10 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_rows_by_id(spark: SparkSession, data_dir: str, model: str = "rules_v2") -> DataFrame:
     """Clean transactions whose txn_id occurs in the id list (here the ids the
-    given model scored), once each.  A left semi join: the list's repeats
-    do not multiply rows, and AQE broadcasts the list when it is small."""
-    ids = read_txn_scores(spark, data_dir).where(F.col("model") == model).select("txn_id")
+    given model scored), once each.  The list is made distinct first (combined
+    map-side, so an id repeated very often costs one row per task), then a
+    left semi join keeps the matching rows; AQE broadcasts a small list."""
+    ids = read_txn_scores(spark, data_dir).where(F.col("model") == model).select("txn_id").distinct()
     return (common.clean(spark, data_dir).join(ids, "txn_id", "left_semi")
             .select("txn_id", *SOURCE_COLUMNS))
 
