@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paysift.operators import cleaning, features, sampling
 from paysift.schema import SOURCE_COLUMNS

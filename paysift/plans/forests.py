@@ -7,8 +7,6 @@ Fitted models are saved under the session's shared folder and reused.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

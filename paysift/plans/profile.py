@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paysift.operators import distributions, profile
 from paysift.plans import common
-from paysift.plans.sql_clean import BALANCED_CTE, CLEAN_CTE, ENCODED_CTE
+from paysift.plans.sql_clean import CLEAN_CTE
 from paysift.schema import NUMERIC_COLUMNS, PROFILE_COLUMNS, SOURCE_COLUMNS
 from paysift.session import output_dir
 from paysift.sources.tables import read_txn_log
@@ -130,3 +130,51 @@ AMOUNT_QUANTILE_LEVELS = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 def amount_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount quantiles with rank error at most n / 10,000."""
     return distributions.approx_quantiles(common.clean(spark, data_dir), "amount", AMOUNT_QUANTILE_LEVELS)
+
+
+def _histogram_sql(values: str, k: int, extra: str = "") -> str:
+    """Equal-width bins over [min, max] (constant: [v - 0.5, v + 0.5]), the
+    last bin closed, every bin listed; `values` yields column x."""
+    return f"""
+vals AS ({values}),
+rng AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+               CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM vals),
+raw AS (SELECT x, lo, hi, (hi - lo) / {k} AS step, floor((x - lo) * {k} / (hi - lo)) AS r FROM vals, rng),
+fixed AS (SELECT least(greatest(CASE WHEN x < lo + r * step THEN r - 1
+                                     WHEN x >= lo + (r + 1) * step AND r <> {k - 1} THEN r + 1
+                                     ELSE r END, 0), {k - 1}) AS bin FROM raw),
+counts AS (SELECT bin, count(*) AS n FROM fixed GROUP BY bin),
+edges AS (SELECT i AS bin, lo + i * ((hi - lo) / {k}) AS elo,
+                 CASE WHEN i = {k - 1} THEN hi ELSE lo + (i + 1) * ((hi - lo) / {k}) END AS ehi
+          FROM rng, range({k}) t(i))
+SELECT CAST(e.bin AS INTEGER) AS bin, e.elo AS lo, e.ehi AS hi, CAST(coalesce(c.n, 0) AS BIGINT) AS n{extra}
+FROM edges e LEFT JOIN counts c ON c.bin = e.bin"""
+
+
+AMOUNT_HISTOGRAM_SQL = CLEAN_CTE + "," + _histogram_sql(
+    "SELECT amount AS x FROM clean WHERE amount < 1000000", 10,
+    ", (SELECT avg(amount) FROM clean) AS mean_amount")
+
+
+def _class_histograms_sql() -> str:
+    from paysift.plans.sql_clean import BALANCED_CTE, ENCODED_CTE
+    parts = []
+    for c in PROFILE_COLUMNS:
+        parts.append(f"""SELECT * FROM (WITH
+vals AS (SELECT CAST({c} AS DOUBLE) AS x, isFraud AS y FROM encoded WHERE {c} IS NOT NULL),
+rng AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+               CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM vals),
+raw AS (SELECT x, y, lo, hi, (hi - lo) / 50 AS step, floor((x - lo) * 50 / (hi - lo)) AS r FROM vals, rng),
+fixed AS (SELECT y, least(greatest(CASE WHEN x < lo + r * step THEN r - 1
+                                        WHEN x >= lo + (r + 1) * step AND r <> 49 THEN r + 1
+                                        ELSE r END, 0), 49) AS bin FROM raw),
+counts AS (SELECT bin, count_if(y = 0) AS n_legit, count_if(y = 1) AS n_fraud FROM fixed GROUP BY bin),
+edges AS (SELECT i AS bin, lo + i * ((hi - lo) / 50) AS elo,
+                 CASE WHEN i = 49 THEN hi ELSE lo + (i + 1) * ((hi - lo) / 50) END AS ehi FROM rng, range(50) t(i))
+SELECT '{c}' AS feature, CAST(e.bin AS INTEGER) AS bin, e.elo AS lo, e.ehi AS hi,
+       CAST(coalesce(n_legit, 0) AS BIGINT) AS n_legit, CAST(coalesce(n_fraud, 0) AS BIGINT) AS n_fraud
+FROM edges e LEFT JOIN counts c ON c.bin = e.bin)""")
+    return CLEAN_CTE + BALANCED_CTE + ENCODED_CTE + "\n" + "\nUNION ALL\n".join(parts)
+
+
+CLASS_FEATURE_HISTOGRAMS_SQL = _class_histograms_sql()

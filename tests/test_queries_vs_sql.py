@@ -4,7 +4,7 @@ copy with nulls, repeated rows and repeated keys."""
 import pytest
 
 from conftest import duck, same_rows
-from paysift.plans import evaluation, prepare, profile
+from paysift.plans import classifiers, evaluation, prepare, profile, sql_models
 from paysift.streaming import jobs as streams
 from paysift.streaming import sql as stream_sql
 
@@ -31,6 +31,8 @@ CASES = {
     "fraud_share": (profile.fraud_share, profile.FRAUD_SHARE_SQL),
     "flagged_share": (profile.flagged_share, profile.FLAGGED_SHARE_SQL),
     "class_imbalance": (profile.class_imbalance, profile.CLASS_IMBALANCE_SQL),
+    "amount_histogram": (profile.amount_histogram, profile.AMOUNT_HISTOGRAM_SQL),
+    "class_feature_histograms": (profile.class_feature_histograms, profile.CLASS_FEATURE_HISTOGRAMS_SQL),
     "model_score_evaluation": (evaluation.model_score_evaluation, evaluation.MODEL_SCORE_EVALUATION_SQL),
     "precision_recall": (evaluation.precision_recall, evaluation.PRECISION_RECALL_SQL),
     "accuracy": (evaluation.accuracy, evaluation.ACCURACY_SQL),
@@ -43,6 +45,9 @@ CASES = {
     "outlier_rows": (evaluation.outlier_rows, evaluation.OUTLIER_ROWS_SQL),
     "anomaly_counts": (evaluation.anomaly_counts, evaluation.ANOMALY_COUNTS_SQL),
     "ingest_landed_csv": (streams.ingest_landed_csv, stream_sql.INGEST_LANDED_CSV_SQL),
+    "gaussian_nb": (classifiers.gaussian_nb, sql_models.GAUSSIAN_NB_SQL),
+    "bernoulli_nb": (classifiers.bernoulli_nb, sql_models.BERNOULLI_NB_SQL),
+    "knn": (classifiers.knn, sql_models.KNN_SQL),
     "stream_latest_scores": (streams.stream_latest_scores, stream_sql.STREAM_LATEST_SCORES_SQL),
 }
 
