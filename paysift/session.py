@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import threading
 
 from pyspark.sql import SparkSession
 
@@ -63,6 +64,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 _SHIPPED: set = set()
+_SHIP_LOCK = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -71,12 +73,17 @@ def ship_package(spark: SparkSession) -> None:
     Zips the installed package into a fresh temporary folder and adds it
     with addPyFile, which Spark distributes to every executor.
     """
-    import zipfile
-
     sc = spark.sparkContext
     key = id(sc._jsc)
-    if key in _SHIPPED:
-        return
+    with _SHIP_LOCK:
+        if key not in _SHIPPED:
+            _ship(sc)
+            _SHIPPED.add(key)
+
+
+def _ship(sc) -> None:
+    import zipfile
+
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(pkg_dir)
     out = os.path.join(tempfile.mkdtemp(prefix="paysift-pkg-"), "paysift.zip")
@@ -89,4 +96,3 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, f)
                     zf.write(full, os.path.relpath(full, root))
     sc.addPyFile(out)
-    _SHIPPED.add(key)

@@ -38,7 +38,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     df = lines.withColumn("_text", text)
     skip = (F.trim(F.col("_text")) == "") | (F.col("_text") == F.lit(HEADER))
     df = df.withColumn("_f", F.split(F.col("_text"), ",", -1))
-    fields = {name: F.col("_f")[i] for i, name in enumerate(SOURCE_COLUMNS)}
+    fields = {name: F.get(F.col("_f"), i) for i, name in enumerate(SOURCE_COLUMNS)}
     checks = [F.size("_f") == len(SOURCE_COLUMNS)]
     typed = {}
     for name, raw in fields.items():
