@@ -178,3 +178,36 @@ FROM edges e LEFT JOIN counts c ON c.bin = e.bin)""")
 
 
 CLASS_FEATURE_HISTOGRAMS_SQL = _class_histograms_sql()
+
+
+STEP_DENSITY_HISTOGRAM_SQL = CLEAN_CTE + """,
+st AS (SELECT count(step) AS n, min(step) AS mn, max(step) AS mx,
+              quantile_cont(step, 0.75) - quantile_cont(step, 0.25) AS iqr FROM clean),
+k AS (SELECT CAST(greatest(1, least(50, CASE WHEN iqr > 0
+                  THEN ceil((mx - mn) / (2.0 * iqr * pow(n, -1.0 / 3.0)))
+                  ELSE floor(sqrt(n)) END)) AS INTEGER) AS k, n FROM st),
+vals AS (SELECT CAST(step AS DOUBLE) AS x FROM clean WHERE step IS NOT NULL),
+rng AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+               CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi, (SELECT k FROM k) AS k FROM vals),
+raw AS (SELECT x, lo, hi, k, (hi - lo) / k AS step, floor((x - lo) * k / (hi - lo)) AS r FROM vals, rng),
+fixed AS (SELECT least(greatest(CASE WHEN x < lo + r * step THEN r - 1
+                                     WHEN x >= lo + (r + 1) * step AND r <> k - 1 THEN r + 1
+                                     ELSE r END, 0), k - 1) AS bin FROM raw),
+counts AS (SELECT bin, count(*) AS n FROM fixed GROUP BY bin),
+edges AS (SELECT i AS bin, lo + i * ((hi - lo) / k) AS elo,
+                 CASE WHEN i = k - 1 THEN hi ELSE lo + (i + 1) * ((hi - lo) / k) END AS ehi
+          FROM rng, range(50) t(i) WHERE i < k)
+SELECT CAST(e.bin AS INTEGER) AS bin, e.elo AS lo, e.ehi AS hi, CAST(coalesce(c.n, 0) AS BIGINT) AS n,
+       coalesce(c.n, 0) / ((SELECT n FROM k) * (e.ehi - e.elo)) AS density
+FROM edges e LEFT JOIN counts c ON c.bin = e.bin"""
+
+STEP_KDE_SQL = CLEAN_CTE + """,
+st AS (SELECT count(step) AS n, stddev_samp(step) * pow(count(step), -0.2) AS h,
+              min(step) AS mn, max(step) AS mx FROM clean),
+grid AS (SELECT i AS point_no,
+                CASE WHEN i = 99 THEN mx + 3 * h ELSE (mn - 3 * h) + i * (((mx + 3 * h) - (mn - 3 * h)) / 99) END AS x,
+                n, h FROM st, range(100) t(i) WHERE n >= 2 AND h > 0),
+per AS (SELECT CAST(step AS DOUBLE) AS s, count(*) AS w FROM clean WHERE step IS NOT NULL GROUP BY step)
+SELECT CAST(point_no AS INTEGER) AS point_no, x,
+       sum(w * exp(-0.5 * ((x - s) / h) ^ 2)) / (n * h * sqrt(2 * pi())) AS density
+FROM grid, per GROUP BY point_no, x, n, h"""

@@ -32,6 +32,8 @@ CASES = {
     "flagged_share": (profile.flagged_share, profile.FLAGGED_SHARE_SQL),
     "class_imbalance": (profile.class_imbalance, profile.CLASS_IMBALANCE_SQL),
     "amount_histogram": (profile.amount_histogram, profile.AMOUNT_HISTOGRAM_SQL),
+    "step_density_histogram": (profile.step_density_histogram, profile.STEP_DENSITY_HISTOGRAM_SQL),
+    "step_kde": (profile.step_kde, profile.STEP_KDE_SQL),
     "class_feature_histograms": (profile.class_feature_histograms, profile.CLASS_FEATURE_HISTOGRAMS_SQL),
     "model_score_evaluation": (evaluation.model_score_evaluation, evaluation.MODEL_SCORE_EVALUATION_SQL),
     "precision_recall": (evaluation.precision_recall, evaluation.PRECISION_RECALL_SQL),
