@@ -72,7 +72,7 @@ def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ROC AUC per model from quantile-bucket class counts."""
+    """ROC AUC per model from class counts in equal-width score bins."""
     return metrics.approx_roc_auc(common.scored(spark, data_dir).persist(), G).where(
         F.col("roc_auc_approx").isNotNull())
 
