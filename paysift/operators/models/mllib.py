@@ -121,7 +121,9 @@ class LogisticRegressionCV(Classifier):
             "fold", ((F.col("pos") - 1) % self.folds).cast("int")).drop("_h", "pos").persist()
         cs = [c for c in self.cs for _ in range(self.folds)]
         holds = [f for _ in self.cs for f in range(self.folds)]
-        W = fit_logistic(folded, d, cs, holds)
+        # Held-out accuracy settles long before the weights of the weakly
+        # penalised fits converge, so the selection uses fewer Newton steps.
+        W = fit_logistic(folded, d, cs, holds, max_iter=12)
         x = F.col("features")
         z = [x[j] for j in range(d)]
         accs = []
