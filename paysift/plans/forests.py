@@ -144,17 +144,22 @@ def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_pr_report(spark: SparkSession, data_dir: str, refit_per_split: bool = False) -> DataFrame:
     """Per split: PR curve points and average precision of the forest's hard
-    labels, with its mean tree size and depth (truncated)."""
+    labels, with its mean tree size and depth (truncated).  With one forest
+    all three splits are measured in one grouped pass; refit_per_split fits
+    a forest on each split's own rows instead."""
     data = common.model_input(spark, data_dir)
+    if refit_per_split:
+        fits = [(mllib.RandomForest(n_trees=100, seed=0).fit(data.where(F.col("split") == s)), [s])
+                for s in ("train", "validation", "test")]
+    else:
+        fits = [(forest_model(spark, data_dir), ["train", "validation", "test"])]
     parts = []
-    for split in ("train", "validation", "test"):
-        rows = data.where(F.col("split") == split)
-        model = (mllib.RandomForest(n_trees=100, seed=0).fit(rows) if refit_per_split
-                 else forest_model(spark, data_dir))
+    for model, names in fits:
         shapes = _tree_shapes(model)
         mean_nodes = int(sum(s[1] for s in shapes) / len(shapes))
         mean_depth = int(sum(s[2] for s in shapes) / len(shapes))
-        hard = model.transform(rows).withColumn("score", F.col("prediction").cast("double"))
+        rows = data.where(F.col("split").isin(*names))
+        hard = model.transform(rows).withColumn("score", F.col("prediction").cast("double")).persist()
         curve = metrics.pr_curve(hard, ["split"])
         ap = metrics.ranking_metrics(hard, ["split"]).select("split", "average_precision")
         parts.append(curve.join(ap, "split").withColumn("mean_nodes", F.lit(mean_nodes).cast("bigint"))
