@@ -70,9 +70,10 @@ def order_statistics(long_df: DataFrame, group_col: str, value_col: str,
     """Exact k-th smallest value (1-based k) for each (group, k) target.
 
     long_df holds (group, value) rows with non-null values.  Each pass joins
-    the rows to the small table of open targets and counts them per bin of the
-    target's current value range; the bin holding rank k becomes the next
-    range.  A range that has narrowed to one value is the answer.
+    the rows to the small table of open value ranges (targets sharing a range
+    share it) and counts them per bin of the range; the bin holding rank k
+    becomes the target's next range.  A range narrowed to one value is the
+    answer.
     """
     spark = long_df.sparkSession
     if not targets:
@@ -88,25 +89,29 @@ def order_statistics(long_df: DataFrame, group_col: str, value_col: str,
         open_ids = [t for t, s in state.items() if s["done"] is None]
         if not open_ids:
             break
-        tgt = spark.createDataFrame(
-            [(t, state[t]["g"], float(state[t]["lo"]), float(state[t]["hi"])) for t in open_ids],
-            f"tid int, {group_col} string, lo double, hi double")
+        # Targets whose ranges coincide share one histogram.
+        ranges: dict[tuple, int] = {}
+        for t in open_ids:
+            ranges.setdefault((state[t]["g"], float(state[t]["lo"]), float(state[t]["hi"])), len(ranges))
+        tgt = spark.createDataFrame([(rid, g, lo, hi) for (g, lo, hi), rid in ranges.items()],
+                                    f"rid int, {group_col} string, lo double, hi double")
         v = F.col(value_col)
         width = F.col("hi") - F.col("lo")
         raw_bin = F.floor((v - F.col("lo")) / width * F.lit(VALUE_BINS))
         rows = (long_df.join(F.broadcast(tgt), group_col)
                 .where((v >= F.col("lo")) & (v <= F.col("hi")))
                 .withColumn("bin", F.least(F.greatest(raw_bin, F.lit(0)), F.lit(VALUE_BINS - 1)))
-                .groupBy("tid", "bin")
+                .groupBy("rid", "bin")
                 .agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("vmin"), F.max(v).alias("vmax"))
                 .collect())
         per = {}
         for row in rows:
-            per.setdefault(row["tid"], []).append(row)
+            per.setdefault(row["rid"], []).append(row)
         for t in open_ids:
             s = state[t]
+            rid = ranges[(s["g"], float(s["lo"]), float(s["hi"]))]
             before = 0
-            for row in sorted(per.get(t, []), key=lambda r: r["bin"]):
+            for row in sorted(per.get(rid, []), key=lambda r: r["bin"]):
                 if before + row["n"] >= s["r"]:
                     s["r"] -= before
                     s["lo"], s["hi"] = row["vmin"], row["vmax"]
