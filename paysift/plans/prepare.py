@@ -238,3 +238,20 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     feats, _ = features.assemble(common.clean(spark, data_dir))
     feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
     return features.standardize(feats).select("txn_id", "features", "label")
+
+
+ASSEMBLE_FEATURES_SQL = CLEAN_CTE + r""",
+enc AS (
+  SELECT txn_id, isFraud, step, amount, oldbalanceOrg, newbalanceOrig, oldbalanceDest, newbalanceDest,
+         CASE type WHEN 'CASH_IN' THEN 0 WHEN 'CASH_OUT' THEN 1 WHEN 'DEBIT' THEN 2
+                   WHEN 'PAYMENT' THEN 3 WHEN 'TRANSFER' THEN 4 END AS tcode,
+         ltrim(nameOrig, 'mMcC') AS o, ltrim(nameDest, 'mMcC') AS d FROM clean),
+feats AS (
+  SELECT txn_id, isFraud AS label,
+         [CAST(step AS DOUBLE), CAST(tcode AS DOUBLE), amount,
+          CASE WHEN regexp_full_match(o, '^[0-9]+(\.[0-9]+)?$') THEN TRY_CAST(o AS DOUBLE) END,
+          oldbalanceOrg, newbalanceOrig,
+          CASE WHEN regexp_full_match(d, '^[0-9]+(\.[0-9]+)?$') THEN TRY_CAST(d AS DOUBLE) END,
+          oldbalanceDest, newbalanceDest] AS features
+  FROM enc)
+SELECT txn_id, features, label FROM feats WHERE list_bool_and([v IS NOT NULL FOR v IN features])"""

@@ -211,3 +211,30 @@ per AS (SELECT CAST(step AS DOUBLE) AS s, count(*) AS w FROM clean WHERE step IS
 SELECT CAST(point_no AS INTEGER) AS point_no, x,
        sum(w * exp(-0.5 * ((x - s) / h) ^ 2)) / (n * h * sqrt(2 * pi())) AS density
 FROM grid, per GROUP BY point_no, x, n, h"""
+
+
+def _profile_sql() -> str:
+    from paysift.schema import SOURCE_COLUMNS
+    parts = ["SELECT 'shape' AS section, '*' AS column_name, 'rows' AS metric, CAST(count(*) AS DOUBLE) AS value FROM clean",
+             f"SELECT 'shape', '*', 'columns', CAST({len(SOURCE_COLUMNS)} AS DOUBLE)"]
+    for c in NUMERIC_COLUMNS:
+        for metric, expr in [("count", f"count({c})"), ("mean", f"avg({c})"),
+                             ("std", f"CASE WHEN count({c}) >= 2 THEN stddev_samp({c}) END"),
+                             ("min", f"min({c})"), ("p25", f"quantile_cont({c}, 0.25)"),
+                             ("p50", f"quantile_cont({c}, 0.5)"), ("p75", f"quantile_cont({c}, 0.75)"),
+                             ("max", f"max({c})")]:
+            parts.append(f"SELECT 'describe', '{c}', '{metric}', CAST({expr} AS DOUBLE) FROM clean")
+    for c in SOURCE_COLUMNS:
+        parts.append(f"SELECT 'info', '{c}', 'non_null', CAST(count({c}) AS DOUBLE) FROM clean")
+    for section, col in (("fraud_share", "isFraud"), ("flagged_share", "isFlaggedFraud")):
+        for v in (0, 1):
+            parts.append(f"SELECT '{section}', '{col}', 'count_{v}', CAST(count_if({col} = {v}) AS DOUBLE) FROM clean")
+            parts.append(f"SELECT '{section}', '{col}', 'pct_{v}', 100.0 * count_if({col} = {v}) / count(*) FROM clean")
+    parts.append("SELECT 'imbalance', 'isFraud', 'fraud_to_legit', "
+                 "CASE WHEN count_if(isFraud = 0) > 0 THEN count_if(isFraud = 1) / count_if(isFraud = 0) END FROM clean")
+    parts.append("SELECT 'imbalance', 'isFraud', 'fraud_rate', "
+                 "CASE WHEN count(*) > 0 THEN count_if(isFraud = 1) / count(*) END FROM clean")
+    return CLEAN_CTE + "\n" + "\nUNION ALL\n".join(parts)
+
+
+PROFILE_TRANSACTIONS_SQL = _profile_sql()

@@ -14,6 +14,8 @@ CASES = {
     "encode_type": (prepare.encode_type, prepare.ENCODE_TYPE_SQL),
     "strip_account_prefix": (prepare.strip_account_prefix, prepare.STRIP_ACCOUNT_PREFIX_SQL),
     "filter_amount_below": (prepare.filter_amount_below, prepare.FILTER_AMOUNT_BELOW_SQL),
+    "assemble_features": (prepare.assemble_features, prepare.ASSEMBLE_FEATURES_SQL),
+    "profile_transactions": (profile.profile_transactions, profile.PROFILE_TRANSACTIONS_SQL),
     "select_rows_by_id": (prepare.select_rows_by_id, prepare.SELECT_ROWS_BY_ID_SQL),
     "preview": (prepare.preview, prepare.PREVIEW_SQL),
     "balance_classes": (prepare.balance_classes, prepare.BALANCE_CLASSES_SQL),
