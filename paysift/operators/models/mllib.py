@@ -139,6 +139,7 @@ class LogisticRegressionCV(Classifier):
             accs.append(np.mean([(r[f"h{m}"] or 0.0) / max(r[f"n{m}"], 1) for m in ms]))
         best = int(np.argmax(accs))
         self.C_ = self.cs[best]
-        Wf = fit_logistic(folded, d, [self.C_], [-1])
+        start = W[best * self.folds:(best + 1) * self.folds].mean(axis=0)
+        Wf = fit_logistic(folded, d, [self.C_], [-1], init=start)
         folded.unpersist()
         return LinearModel(sc, Wf[0, :d], Wf[0, d], probability=True)

@@ -45,14 +45,14 @@ def _partials(models: np.ndarray, holdout: np.ndarray, penalty_weight: np.ndarra
 
 
 def fit_logistic(df: DataFrame, d: int, cs: list[float], holdouts: list[int],
-                 max_iter: int = 30, tol: float = 1e-6) -> np.ndarray:
+                 max_iter: int = 30, tol: float = 1e-6, init: np.ndarray | None = None) -> np.ndarray:
     """Weights (len(cs) x (d+1), intercept last) minimising
     |w|^2 / 2 + C * sum of log losses for each (C, held-out fold) pair.
 
     df holds `features` (already scaled), `label` and `fold`.
     """
     k = len(cs)
-    W = np.zeros((k, d + 1))
+    W = np.zeros((k, d + 1)) if init is None else np.array(init, float).reshape(k, d + 1)
     C = np.asarray(cs, float)
     hold = np.asarray(holdouts)
     pen = np.eye(d + 1)
