@@ -31,11 +31,6 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_rows(read_txn_log(spark, data_dir))
 
 
-def clean_persisted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _cached(spark, ("clean", data_dir), lambda: clean(spark, data_dir).persist(
-        StorageLevel.MEMORY_AND_DISK))
-
-
 def balanced(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The balanced subset: all fraud rows and as many legitimate ones,
     columns of the clean table without arrived_at.  Persisted."""

@@ -93,8 +93,8 @@ FROM clean"""
 def profile_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape, statistics, non-null counts and class shares as one long
     report; written as a table and returned."""
-    c = common.clean_persisted(spark, data_dir)
-    rep = profile.profile_report(c.select(*SOURCE_COLUMNS), spark, NUMERIC_COLUMNS, SOURCE_COLUMNS)
+    c = common.clean(spark, data_dir).select(*SOURCE_COLUMNS).persist()
+    rep = profile.profile_report(c, spark, NUMERIC_COLUMNS, SOURCE_COLUMNS)
     out = output_dir(spark, data_dir, "profile_transactions")
     rep.coalesce(1).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
@@ -107,12 +107,13 @@ def step_kde(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def step_density_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit-area histogram of step, Freedman-Diaconis bins (at most 50)."""
-    return distributions.density_histogram(common.clean_persisted(spark, data_dir), "step", 50)
+    steps = common.clean(spark, data_dir).select("step").persist()
+    return distributions.density_histogram(steps, "step", 50)
 
 
 def amount_histogram(spark: SparkSession, data_dir: str, limit: float = 1_000_000, bins: int = 10) -> DataFrame:
     """Ten bins of amounts below limit, with the unfiltered mean on each row."""
-    c = common.clean_persisted(spark, data_dir)
+    c = common.clean(spark, data_dir).select("amount").persist()
     mean = c.agg(F.avg("amount")).collect()[0][0]
     h = distributions.fixed_histogram(c.where(F.col("amount") < F.lit(limit)), "amount", bins)
     return h.withColumn("mean_amount", F.lit(mean).cast("double"))
