@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.operators.models.base import Classifier, FittedModel
+from paysift.operators.partitioning import right_sized
 
 MAX_DEPTH = 30
 MAX_BINS = 256
@@ -118,7 +119,8 @@ class LogisticRegressionCV(Classifier):
         h = sc.apply(df).withColumn("_h", hash_order_key("fold", self.seed))
         parts = [hash_positions(h.where(F.col("label") == c), "_h", "txn_id") for c in (0, 1)]
         folded = parts[0].unionByName(parts[1]).withColumn(
-            "fold", ((F.col("pos") - 1) % self.folds).cast("int")).drop("_h", "pos").persist()
+            "fold", ((F.col("pos") - 1) % self.folds).cast("int")).drop("_h", "pos")
+        folded = right_sized(folded)
         cs = [c for c in self.cs for _ in range(self.folds)]
         holds = [f for _ in self.cs for f in range(self.folds)]
         # Held-out accuracy settles long before the weights of the weakly

@@ -11,6 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from paysift.operators import cleaning, features, sampling
+from paysift.operators.partitioning import right_sized
 from paysift.schema import SOURCE_COLUMNS
 from paysift.sources.tables import read_txn_log, read_txn_scores
 
@@ -34,8 +35,8 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The balanced subset: all fraud rows and as many legitimate ones,
     columns of the clean table without arrived_at.  Persisted."""
-    return _cached(spark, ("balanced", data_dir, seed), lambda: sampling.balance_classes(
-        clean(spark, data_dir).drop("arrived_at"), "isFraud", seed))
+    return _cached(spark, ("balanced", data_dir, seed), lambda: right_sized(sampling.balance_classes(
+        clean(spark, data_dir).drop("arrived_at"), "isFraud", seed)))
 
 
 def encoded_balanced(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -60,7 +61,7 @@ def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     with no null feature.  Persisted; the models fit on its train rows."""
     def build():
         feats, _ = features.assemble(split_balanced(spark, data_dir), keep=["split"])
-        return feats.persist(StorageLevel.MEMORY_AND_DISK)
+        return right_sized(feats)
     return _cached(spark, ("model_input", data_dir), build)
 
 
