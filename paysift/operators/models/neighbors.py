@@ -127,8 +127,8 @@ class ApproxKNNModel(FittedModel):
         return df.withColumn("_k", F.explode(F.array(*keys))).select("*", "_k.tbl", "_k.bucket").drop("_k")
 
     def neighbours(self, q: DataFrame) -> DataFrame:
-        ref = self._buckets(self.reference, "features")
-        sizes = ref.groupBy("tbl", "bucket").agg(F.count(F.lit(1)).alias("_n"))
+        ref = self._buckets(self.reference, "features").persist()
+        sizes = ref.groupBy("tbl", "bucket").agg(F.count(F.lit(1)).alias("_n")).persist()
         sizes = sizes.withColumn("_subs", F.ceil(F.col("_n") / F.lit(self.block_rows)).cast("int"))
         ref = ref.join(sizes, ["tbl", "bucket"]).withColumn("sub", F.pmod(F.xxhash64("rid"), F.col("_subs")))
         qb = self._buckets(q, "features").join(sizes, ["tbl", "bucket"])
@@ -144,11 +144,14 @@ class ApproxKNNModel(FittedModel):
         cand = cand.groupBy("qid", "rid").agg(F.min("dist").alias("dist"), F.first("rlabel").alias("rlabel"))
         w = Window.partitionBy("qid").orderBy("dist", "rid")
         top = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= self.k).persist()
-        full = top.groupBy("qid").count().where(F.col("count") >= self.k).select("qid")
+        full = top.groupBy("qid").count().where(F.col("count") >= self.k).select("qid").persist()
+        found = top.join(full, "qid", "left_semi")
         # Query rows with fewer than k candidates get the exact search.
-        rest = q.join(full, "qid", "left_anti")
+        rest = q.join(full, "qid", "left_anti").persist()
+        if rest.count() == 0:
+            return found
         exact = nearest_neighbours(rest, self.reference, self.k, self.block_rows)
-        return top.join(full, "qid", "left_semi").unionByName(exact.select(*top.columns))
+        return found.unionByName(exact.select(*top.columns))
 
     def transform(self, df: DataFrame, features: str = "features") -> DataFrame:
         q = df.select(F.col("txn_id").alias("qid"), F.col(features).alias("features"))
