@@ -176,3 +176,27 @@ def test_auc_unchanged_by_increasing_transform(spark):
     b = a.withColumn("score", F.exp("score") * 3 + 1)
     ra, rb = ranking_metrics(a, ["model"]).first(), ranking_metrics(b, ["model"]).first()
     assert math.isclose(ra["roc_auc"], rb["roc_auc"]) and math.isclose(ra["average_precision"], rb["average_precision"])
+
+
+def test_comparison_resumes_without_refitting(spark):
+    import tempfile
+
+    from paysift.operators import sampling, selection
+    calls = []
+
+    class Counting(bayes.GaussianNB):
+        def fit(self, df):
+            calls.append(1)
+            return super().fit(df)
+    x, y = blobs(200, 31)
+    data = frame(spark, x, y)
+    assignment = sampling.shuffle_split(data.select("txn_id"), 3, 0.2, 0)
+    out = tempfile.mkdtemp(prefix="paysift-board-") + "/results"
+    first = selection.compare_models(spark, {"nb": Counting, "bnb": bayes.BernoulliNB}, data, assignment,
+                                     [0, 1, 2], out, threads=2)
+    assert len(calls) == 3 and first.count() == 6
+    again = selection.compare_models(spark, {"nb": Counting, "bnb": bayes.BernoulliNB}, data, assignment,
+                                     [0, 1, 2], out, threads=2)
+    assert len(calls) == 3 and again.count() == 6
+    board = selection.leaderboard(again).collect()
+    assert sorted(r["rank"] for r in board) == [1, 2]
