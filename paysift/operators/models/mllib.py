@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.operators.models.base import Classifier, FittedModel
-from paysift.operators.partitioning import right_sized
+from paysift.operators.partitioning import right_sized, stable_layout
 
 MAX_DEPTH = 30
 MAX_BINS = 256
@@ -39,7 +39,8 @@ class _Spec(Classifier):
 
     def fit(self, df: DataFrame) -> MLlibModel:
         est = self.estimator().setFeaturesCol("_vec").setLabelCol("label_d")
-        return MLlibModel(est.fit(as_vectors(df)))
+        data = stable_layout(df) if "txn_id" in df.columns else df
+        return MLlibModel(est.fit(as_vectors(data)))
 
 
 class RandomForest(_Spec):

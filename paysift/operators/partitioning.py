@@ -24,3 +24,13 @@ def right_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) ->
     out.count()
     df.unpersist()
     return out
+
+
+def stable_layout(df: DataFrame, key: str = "txn_id", rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """df hash-partitioned on key into a count-derived number of partitions
+    and sorted within them, so that per-partition random draws (such as
+    MLlib's bootstrap samples) depend on the rows only, not on how the
+    input happened to be partitioned."""
+    n = df.count()
+    parts = max(1, math.ceil(n / rows_per_partition))
+    return df.repartition(parts, key).sortWithinPartitions(key)

@@ -200,3 +200,12 @@ def test_comparison_resumes_without_refitting(spark):
     assert len(calls) == 3 and again.count() == 6
     board = selection.leaderboard(again).collect()
     assert sorted(r["rank"] for r in board) == [1, 2]
+
+
+def test_forest_does_not_depend_on_input_partitioning(spark, blob_sets):
+    from paysift.operators.models.mllib import RandomForest
+    train, test = blob_sets
+    a = RandomForest(n_trees=10).fit(train).transform(test).select("txn_id", "score").orderBy("txn_id").collect()
+    b = RandomForest(n_trees=10).fit(train.repartition(5)).transform(test).select("txn_id", "score") \
+        .orderBy("txn_id").collect()
+    assert a == b
