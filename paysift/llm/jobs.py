@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.llm import fingerprints, langid, mixing, packing, token_counts, toxicity, warc
+from paysift.llm import fingerprints, langid, mixing, ngram_join, packing, token_counts, toxicity, warc
 from paysift.session import table_path
 
 
@@ -62,3 +62,8 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     text = F.lower(F.trim(F.regexp_replace("text", "\\s+", " ")))
     docs = _table(spark, data_dir, "documents").select("doc_id", "source", mixing.word_count().alias("n_words"), F.xxhash64(text).alias("copies"))
     return packing.pack(docs, "n_words", "source", "copies")
+
+
+def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of similar documents that each document belongs to."""
+    return ngram_join.join_similar(_table(spark, data_dir, "documents"))
