@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.llm import fingerprints, langid, mixing, ngram_join, packing, token_counts, toxicity, warc
+from paysift.llm import fingerprints, langid, mixing, ngram_join, packing, suffix_dedup, token_counts, toxicity, warc
 from paysift.session import table_path
 
 
@@ -67,3 +67,8 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The component of similar documents that each document belongs to."""
     return ngram_join.join_similar(_table(spark, data_dir, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages that earlier ones have."""
+    return suffix_dedup.remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"), keep_text=False)
