@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.llm import fingerprints, langid, mixing, ngram_join, packing, suffix_dedup, token_counts, toxicity, warc
+from paysift.llm import fingerprints, langid, mixing, ngram_join, nn_descent, packing, suffix_dedup, token_counts, toxicity, warc
 from paysift.session import table_path
 
 
@@ -72,3 +72,8 @@ def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages that earlier ones have."""
     return suffix_dedup.remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"), keep_text=False)
+
+
+def link_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of all embeddings of cosine 0.9 or more."""
+    return nn_descent.link_similar(_table(spark, data_dir, "embeddings"))[0]
