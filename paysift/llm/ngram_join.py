@@ -47,9 +47,22 @@ def linked(a: np.ndarray, b: np.ndarray, percent: int = PERCENT) -> bool:
 
 
 def parity(shingles: np.ndarray) -> bytes:
-    """A short sketch in which each shingle flips one bit.  The Hamming distance
-    of two is at most the number of shingles in which the sets differ."""
-    return np.packbits(np.bincount((shingles & np.uint64(_PARITY_BITS - 1)).astype(np.int64), minlength=_PARITY_BITS) & 1).tobytes()
+    """A sketch in which each shingle flips one bit.  The Hamming distance of two
+    is at most the number of shingles in which the sets differ.
+
+    It has at least as many bits as there are shingles, and a power of two of
+    them, so that `fold` brings a longer one to the length of a shorter.
+    """
+    bits = max(_PARITY_BITS, 1 << int(len(shingles) - 1).bit_length() if len(shingles) else 0)
+    return np.packbits((np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def fold(sketches: np.ndarray, width: int) -> np.ndarray:
+    """Sketches (a row each) brought to a smaller width."""
+    while sketches.shape[1] > width:
+        half = sketches.shape[1] // 2
+        sketches = sketches[:, :half] ^ sketches[:, half:]
+    return sketches
 
 
 def sketch_words(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
@@ -196,28 +209,60 @@ def _verify(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
     return stored(texts.mapInArrow(_compare, "a long, b long"), "verified")
 
 
-def _near(rows: list[tuple], across: int) -> Iterator[tuple[int, int]]:
-    """Pairs of (set_id, label, n, parity) that sizes and parity sketches allow,
-    of different labels; the first `across` rows against the later ones, or all
-    rows against each other if it is 0."""
-    ids, labels, sizes = (np.array([r[k] for r in rows], np.int64) for k in range(3))
-    bits = np.frombuffer(b"".join(r[3] for r in rows), np.uint64).reshape(len(rows), -1)
-    for i in range(across or len(rows)):
-        to = np.arange(across or i + 1, len(rows))
-        limit = most_apart(sizes[i], sizes[to])
-        to = to[(labels[to] != labels[i]) & (np.abs(sizes[to] - sizes[i]) <= limit)]
-        apart = np.bitwise_count(bits[to] ^ bits[i]).sum(1, dtype=np.int64)
-        for j in to[apart <= most_apart(sizes[i], sizes[to])].tolist():
-            yield (int(ids[i]), int(ids[j])) if ids[i] < ids[j] else (int(ids[j]), int(ids[i]))
+def _near(ids: np.ndarray, labels: np.ndarray, sizes: np.ndarray, sketches: list[bytes], left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a left and a right row, of different labels, that sizes and parity
+    sketches allow to be linked."""
+    width = np.array([len(x) // 8 for x in sketches])
+    a, b = np.nonzero((labels[left][:, None] != labels[right]) & (np.abs(sizes[left][:, None] - sizes[right]) <= most_apart(sizes[left][:, None], sizes[right])))
+    a, b = left[a], right[b]
+    keep = np.zeros(len(a), bool)
+    place = np.empty(len(ids), np.int64)
+    for w in np.unique(width).tolist():  # pairs whose shorter sketch has this width
+        wide = np.flatnonzero(width >= w)
+        use = np.flatnonzero(np.minimum(width[a], width[b]) == w)
+        if not len(use):
+            continue
+        wide = wide[np.isin(wide, a[use]) | np.isin(wide, b[use])]
+        place[wide] = np.arange(len(wide))
+        rows = np.concatenate([fold(np.frombuffer(sketches[i], np.uint64)[None], w) for i in wide.tolist()])
+        step = max(1, (1 << 20) // w)
+        for at in range(0, len(use), step):
+            part = use[at:at + step]
+            apart = np.bitwise_count(rows[place[a[part]]] ^ rows[place[b[part]]]).sum(1, dtype=np.int64)
+            keep[part] = apart <= most_apart(sizes[a[part]], sizes[b[part]])
+    a, b = ids[a[keep]], ids[b[keep]]
+    return np.minimum(a, b), np.maximum(a, b)
+
+
+def _across(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Possible links within each (group, low, high); their rows come together."""
+    held: list[pa.RecordBatch] = []
+
+    def pairs(table: pa.Table) -> pa.RecordBatch:
+        group, low, high, chunk, ids, labels, sizes = (table[c].to_numpy() for c in ("group", "low", "high", "chunk", "set_id", "label", "n_shingles"))
+        sketches = table["parity"].to_pylist()
+        cuts = np.concatenate([[0], np.flatnonzero((group[1:] != group[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])) + 1, [len(ids)]]).tolist()
+        found = []
+        for i, j in zip(cuts, cuts[1:]):
+            here = slice(i, j)
+            found.append(_near(ids[here], labels[here], sizes[here], sketches[i:j], np.flatnonzero(chunk[here] == low[i]), np.flatnonzero(chunk[here] == high[i])))
+        both = np.unique(np.concatenate([np.stack(f, 1) for f in found]), axis=0)
+        return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
 
-
-def _across(pdf):
-    import pandas as pd
-
-    pdf = pdf.sort_values(["chunk", "set_id"])
-    first = int((pdf["chunk"] == pdf["low"]).sum())
-    rows = list(pdf[["set_id", "label", "n_shingles", "parity"]].itertuples(index=False, name=None))
-    return pd.DataFrame(sorted(set(_near(rows, first if first < len(rows) else 0))), columns=["a", "b"])
+    for batch in batches:
+        if not len(batch):
+            continue
+        group = batch.column("group").to_numpy()
+        last = int(np.flatnonzero(group != group[-1])[-1]) + 1 if (group != group[-1]).any() else 0
+        if held and (last or held[-1].column("group")[0] != batch.column("group")[0]):
+            held.append(batch.slice(0, last))
+            yield pairs(pa.Table.from_batches(held))
+            held = []
+        elif last:
+            yield pairs(pa.Table.from_batches([batch.slice(0, last)]))
+        held.append(batch.slice(last))
+    if held:
+        yield pairs(pa.Table.from_batches(held))
 
 
 def join_similar(docs: DataFrame) -> DataFrame:
@@ -253,7 +298,7 @@ def join_similar(docs: DataFrame) -> DataFrame:
     links = _verify(docs, classes, stars)
     labels = connected(links)
 
-    members = groups.select("group", F.size("sets").alias("size"), F.posexplode("sets").alias("at", "set_id")).where("size > 1")
+    members = groups.select("group", F.size("sets").alias("size"), F.posexplode("sets").alias("at", "set_id")).where("size > 2")
     labelled = members.join(labels, members["set_id"] == labels["node"], "left").withColumn("label", F.coalesce("label", "set_id"))
     split = stored(labelled.groupBy("group").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("group"), "split-groups")
     # Chunks of large groups meet in pairs, each pair in a task of its own.
@@ -261,7 +306,8 @@ def join_similar(docs: DataFrame) -> DataFrame:
     rows = (labelled.join(split, "group").withColumn("chunk", F.floor(F.col("at") / _CHUNK).cast("int")).withColumn("other", F.explode(chunks))
             .join(classes.drop("doc_id"), "set_id")
             .select("group", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"), "chunk", "set_id", "label", "n_shingles", "parity"))
-    cross = rows.groupBy("group", "low", "high").applyInPandas(_across, "a long, b long").distinct()
+    cross = (rows.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high")
+             .mapInArrow(_across, "a long, b long").distinct())
     more = _verify(docs, classes, cross.join(stars, ["a", "b"], "left_anti"))
     if more.limit(1).count():
         labels = connected(links.unionByName(more))
