@@ -50,10 +50,10 @@ def parity(shingles: np.ndarray) -> bytes:
     """A sketch in which each shingle flips one bit.  The Hamming distance of two
     is at most the number of shingles in which the sets differ.
 
-    It has at least as many bits as there are shingles, and a power of two of
-    them, so that `fold` brings a longer one to the length of a shorter.
+    It has at least four bits for each shingle, and a power of two of them, so
+    that `fold` brings a longer one to the length of a shorter.
     """
-    bits = max(_PARITY_BITS, 1 << int(len(shingles) - 1).bit_length() if len(shingles) else 0)
+    bits = max(_PARITY_BITS, 4 << int(len(shingles) - 1).bit_length() if len(shingles) else 0)
     return np.packbits((np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(np.uint8), bitorder="little").tobytes()
 
 
@@ -274,8 +274,8 @@ def join_similar(docs: DataFrame) -> DataFrame:
     has no word is linked with nothing; a text of fewer than five words has one
     shingle.  Documents of equal sets are one class, compared once.
 
-    First every group of sets that share a sketch word is compared with its first
-    member.  Members of a group that still lie in different components are then
+    First every group of sets that share a sketch word is compared with one member,
+    then with another.  Members of a group that still lie in different components are then
     compared with each other, if their sizes and parity sketches allow a link.  So
     every link is found or lies within a component.
     """
@@ -299,16 +299,30 @@ def join_similar(docs: DataFrame) -> DataFrame:
     labels = connected(links)
 
     members = groups.select("group", F.size("sets").alias("size"), F.posexplode("sets").alias("at", "set_id")).where("size > 2")
-    labelled = members.join(labels, members["set_id"] == labels["node"], "left").withColumn("label", F.coalesce("label", "set_id"))
-    split = stored(labelled.groupBy("group").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("group"), "split-groups")
+
+    def with_labels() -> tuple[DataFrame, DataFrame]:
+        """Members with their components, and the groups that several have part in."""
+        rows = members.join(labels, members["set_id"] == labels["node"], "left").withColumn("label", F.coalesce("label", "set_id"))
+        lead = F.min(F.struct(F.xxhash64("set_id", "group"), "set_id", "label"))
+        split = rows.groupBy("group").agg(F.min("label").alias("low"), F.max("label").alias("high"), lead.alias("lead")).where("low <> high")
+        return rows, stored(split.select("group", F.col("lead.set_id").alias("lead"), F.col("lead.label").alias("lead_label")), "split-groups")
+
+    # Once more with another member as the lead of each group.
+    labelled, split = with_labels()
+    again = labelled.join(split, "group").where("label <> lead_label").select(F.least("set_id", "lead").alias("a"), F.greatest("set_id", "lead").alias("b")).distinct()
+    again = stored(again.join(stars, ["a", "b"], "left_anti"), "candidates")
+    links = links.unionByName(_verify(docs, classes, again))
+    labels = connected(links)
+
+    labelled, split = with_labels()
     # Chunks of large groups meet in pairs, each pair in a task of its own.
     chunks = F.sequence(F.lit(0), F.floor((F.col("size") - 1) / _CHUNK).cast("int"))
-    rows = (labelled.join(split, "group").withColumn("chunk", F.floor(F.col("at") / _CHUNK).cast("int")).withColumn("other", F.explode(chunks))
+    rows = (labelled.join(split.select("group"), "group").withColumn("chunk", F.floor(F.col("at") / _CHUNK).cast("int")).withColumn("other", F.explode(chunks))
             .join(classes.drop("doc_id"), "set_id")
             .select("group", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"), "chunk", "set_id", "label", "n_shingles", "parity"))
     cross = (rows.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high")
              .mapInArrow(_across, "a long, b long").distinct())
-    more = _verify(docs, classes, cross.join(stars, ["a", "b"], "left_anti"))
+    more = _verify(docs, classes, cross.join(stars.unionByName(again), ["a", "b"], "left_anti"))
     if more.limit(1).count():
         labels = connected(links.unionByName(more))
 
