@@ -24,10 +24,28 @@ LENGTH = 50
 _SEED = 16  # bytes of an anchor
 _SPAN = LENGTH - _SEED + 1
 SHARD_BYTES = 4 << 20
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = (1 << 21) - 2
 _NO_ID = np.iinfo(np.int64).max  # a null doc_id comes after all others
 
 
+def _sort(first: np.ndarray, second: np.ndarray, places: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """places sorted by both keys, then by place; and where the keys change.
+
+    Sorting whole numbers is much faster than sorting their positions, so keys and
+    place share one if they fit.
+    """
+    if 3 * bits <= 64:
+        shift = np.uint64(bits)
+        packed = np.sort((first.astype(np.uint64) << shift | second.astype(np.uint64)) << shift | places.astype(np.uint64))
+        places, keys = (packed & np.uint64((1 << bits) - 1)).astype(np.int64), packed >> shift
+        new = keys[1:] != keys[:-1]
+    else:
+        order = np.lexsort((places, second, first))
+        first, second, places = first[order], second[order], places[order]
+        new = (first[1:] != first[:-1]) | (second[1:] != second[:-1])
+    return places, np.concatenate([[True], new])
+
+
 def suffix_array(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Sorted positions of all suffixes of the segments that end at `ends`.
 
@@ -36,34 +54,28 @@ def suffix_array(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     are still equal, by the rank of what follows.
     """
     n = len(data)
+    bits = max(18, (n + 1).bit_length())
     left = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(n)
-    key = np.zeros(n, np.uint64)
-    for j in range(7):
-        key <<= np.uint64(9)
-        key[:n - j] |= np.where(left[:n - j] > j, data[j:].astype(np.uint64) + np.uint64(1), np.uint64(0))
-    order = np.argsort(key, kind="stable")
-    new = np.ones(n, bool)
-    new[1:] = key[order[1:]] != key[order[:-1]]
-    starts = np.flatnonzero(new)
-    rank = np.empty(n, np.int64)
-    rank[order] = np.repeat(starts, np.diff(np.append(starts, n)))
-    depth, places = 7, np.arange(n)
+    code = data.astype(np.int64) + 1
+    halves = np.zeros((2, n), np.int64)
+    for j in range(4):
+        halves[j // 2] *= 512
+        if j < n:
+            halves[j // 2, :n - j] += np.where(left[:n - j] > j, code[j:], 0)
+    order, new = _sort(halves[0], halves[1], np.arange(n), bits)
+    rank, depth, places = np.empty(n, np.int64), 4, np.arange(n)
+    at = order
     while True:
-        size = np.diff(np.append(starts, len(places)))
-        open_ = np.repeat(size > 1, size)
-        places = places[open_]
-        at = order[places]
-        if not len(at) or not (left[at] > depth).any():
+        starts = np.flatnonzero(new)
+        size = np.diff(np.append(starts, len(at)))
+        rank[at] = np.repeat(places[starts], size)
+        more = np.logical_or.reduceat(left[at] > depth, starts) if len(at) else np.zeros(0, bool)
+        open_ = np.repeat((size > 1) & more, size)
+        places, at = places[open_], at[open_]
+        if not len(at):
             return order
-        after = np.where(left[at] > depth, rank[np.minimum(at + depth, n - 1)] + 1, 0)
-        both = rank[at].astype(np.uint64) << np.uint64(32) | after.astype(np.uint64)
-        sorting = np.argsort(both, kind="stable")
-        at, both = at[sorting], both[sorting]
+        at, new = _sort(rank[at], np.where(left[at] > depth, rank[np.minimum(at + depth, n - 1)] + 1, 0), at, bits)
         order[places] = at
-        new = np.ones(len(at), bool)
-        new[1:] = both[1:] != both[:-1]
-        starts = np.flatnonzero(new)
-        rank[at] = np.repeat(places[starts], np.diff(np.append(starts, len(at))))
         depth *= 2
 
 
@@ -368,7 +380,7 @@ def remove_repeats(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     listed = shards.applyInArrow(_list_anchors(bits), "bucket int, shard int, anchors binary, shared binary")
     shared = listed.groupBy("bucket").applyInArrow(_keep_shared, "bucket int, shard int, anchors binary, shared binary")
     segments = shards.cogroup(shared.groupBy("shard")).applyInArrow(
-        _cut_segments(bits, bits + 1), "bucket int, shard int, text binary, sizes binary, owners binary, rows binary, starts binary")
+        _cut_segments(bits, bits + 2), "bucket int, shard int, text binary, sizes binary, owners binary, rows binary, starts binary")
     runs = segments.groupBy("bucket").applyInArrow(_find_repeats, "shard int, rows binary, starts binary, sizes binary")
     kinds = {f.name: f.dataType.simpleString() for f in docs.schema}
     schema = ", ".join([f"`{c}` {kinds[c]}" for c in columns if c != "text"] + ["text string"] * keep_text + ["n_bytes long", "n_removed long", "n_spans long", "kept_sha256 string"])
