@@ -46,9 +46,10 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_tokens(spark: SparkSession, data_dir: str, limit: int = 2048) -> DataFrame:
     """Tokens of every document, and whether they exceed limit."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", n_bytes.alias("n_bytes"))
     counted = token_counts.count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.llm.storage import run_folder
+from paysift.llm.storage import run_folder, stored
 from paysift.session import ship_package
 
 CACHE_SCHEMA = "digest binary, tokenizer string, n_tokens long"
@@ -135,5 +135,6 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str | None = None,
      .write.mode("append").parquet(cache))
     counts = (_read_cache(spark, cache).where(F.col("tokenizer") == version)
               .select(F.col("digest").alias("__digest"), F.col("n_tokens").alias("__n")).dropDuplicates(["__digest"]))
+    counts = stored(counts, "token-counts-used")  # so that the join can split the rows of a text with very many copies
     known = docs.drop("n_tokens").withColumn("__digest", digest)
     return known.join(counts, "__digest", "left").withColumnRenamed("__n", "n_tokens").drop("__digest")
