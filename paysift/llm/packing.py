@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysift.llm.storage import stored
 from paysift.session import ship_package
 
 CAPACITY = 2048
@@ -76,6 +77,7 @@ def pack(docs: DataFrame, size: str, source: str, cluster: str, capacity: int =
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(size).cast("long").alias("size"),
                        F.col(source).cast("string").alias("source"), F.col(cluster).cast("string").alias("cluster")).where("size > 0")
+    docs = stored(docs, "pack-sizes")
     groups = docs.count() // group_rows + 1
     parts = docs.withColumn("part", F.explode(F.sequence(F.lit(0), F.floor((F.col("size") - 1) / capacity).cast("int"))))
     parts = parts.withColumn("start", F.col("part") * F.lit(capacity).cast("long")).withColumn("length", F.least(F.col("size") - F.col("start"), F.lit(capacity).cast("long")))
