@@ -156,9 +156,12 @@ def fit(docs: DataFrame, labels: DataFrame, languages: langid.Model, max_docs: i
     rng = np.random.default_rng(seed)
     if sample["toxic"].nunique() < 2:
         return Model(Network.start(np.zeros(_PAD, np.float32), rng), languages, {"": np.inf})
-    texts, y = pa.array(sample["text"].tolist(), pa.large_string()), sample["toxic"].to_numpy(float)
-    buckets, begins = _segments(*bytetext.utf8(texts))
-    each = [buckets[a:b] for a, b in zip(begins, begins[1:])]
+    y = sample["toxic"].to_numpy(float)
+    portions = [pa.array(sample["text"].iloc[i:i + 100].tolist(), pa.large_string()) for i in range(0, len(sample), 100)]
+    each = []
+    for texts in portions:
+        buckets, begins = _segments(*bytetext.utf8(texts))
+        each += [buckets[a:b] for a, b in zip(begins, begins[1:])]
     held = rng.random(len(each)) < 0.25
     fitted, goal = [d for d, h in zip(each, held) if not h], y[~held]
     seen = np.zeros((2, _PAD + 1))
@@ -169,8 +172,8 @@ def fit(docs: DataFrame, labels: DataFrame, languages: langid.Model, max_docs: i
     lean = (seen[1] / n[1, 0] - seen[0] / n[0, 0]) / np.sqrt(mean * (1 - mean) * (1 / n).sum())
     network = Network.start((lean[:-1] / 4).astype(np.float32), rng)
     network.train(fitted, goal, rng)
-    logits = network.logits(buckets, begins)
-    names = np.array(languages.predict(texts)[0])
+    logits = np.concatenate([network.logits(*_segments(*bytetext.utf8(texts))) for texts in portions])
+    names = np.array([name for texts in portions for name in languages.predict(texts)[0]])
     weights = np.where(y == 1, 1 / share.get(1, 1), 1 / share.get(0, 1))
     thresholds = {"": _threshold(logits[held], y[held], weights[held])} if 0 < y[held].sum() < held.sum() else {"": 0.0}
     for name in set(names[held]):
