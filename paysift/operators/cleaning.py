@@ -70,13 +70,6 @@ def quarantine_rows(log: DataFrame) -> DataFrame:
     return validated(log).where(F.col("reason").isNotNull()).select("txn_id", "reason")
 
 
-def split_clean_and_quarantine(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both outputs of one validation pass (persist the result to share it)."""
-    v = validated(log)
-    return (v.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS),
-            v.where(F.col("reason").isNotNull()).select("txn_id", "reason"))
-
-
 def quarantine_counts(log: DataFrame) -> DataFrame:
     """Per reason: distinct failing txn_ids and their rows in the log."""
     return (validated(log).where(F.col("reason").isNotNull())

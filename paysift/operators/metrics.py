@@ -74,7 +74,7 @@ def roc_curve(df: DataFrame, group: list[str], label: str = "label", score: str
                    safe_ratio(F.col("tp"), F.col("P")).alias("tpr"))
     start = c.groupBy(*group).agg(F.first("P").alias("P"), F.first("N").alias("N")).select(
         *group, F.lit(0).alias("point_no"), F.lit(None).cast("double").alias("threshold"),
-        F.when(F.col("N") > 0, F.lit(0.0)).alias("fpr"), F.when(F.col("P") > 0, F.lit(0.0)).alias("tpr"))
+        F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
     return start.unionByName(pts).withColumn("point_no", F.col("point_no").cast("int"))
 
 
@@ -87,7 +87,7 @@ def pr_curve(df: DataFrame, group: list[str], label: str = "label", score: str =
                    safe_ratio(F.col("tp"), F.col("P")).alias("recall"))
     start = c.groupBy(*group).agg(F.first("P").alias("P")).select(
         *group, F.lit(0).alias("point_no"), F.lit(None).cast("double").alias("threshold"),
-        F.lit(1.0).alias("precision"), F.when(F.col("P") > 0, F.lit(0.0)).alias("recall"))
+        F.lit(1.0).alias("precision"), F.lit(0.0).alias("recall"))
     return start.unionByName(pts).withColumn("point_no", F.col("point_no").cast("int"))
 
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from paysift.operators.models import bayes, kernel, mllib, moments, neighbors, online, randomized
 from paysift.operators.models.base import Classifier
 
 
 def classifier_factories() -> dict[str, Callable[[], Classifier]]:
-    from paysift.operators.models import bayes, mllib, moments
-    out: dict[str, Callable[[], Classifier]] = {
+    return {
         "random_forest": mllib.RandomForest,
         "bagging": mllib.Bagging,
         "gradient_boosting": mllib.GradientBoosting,
@@ -21,28 +21,14 @@ def classifier_factories() -> dict[str, Callable[[], Classifier]]:
         "linear_svc": moments.SquaredHingeSVC,
         "lda": moments.LDA,
         "qda": moments.QDA,
+        "passive_aggressive": online.PassiveAggressive,
+        "sgd_classifier": online.SGDHinge,
+        "perceptron": online.Perceptron,
+        "knn": neighbors.KNeighbors,
+        "extra_trees": randomized.ExtraTrees,
+        "extra_tree": randomized.ExtraTree,
+        "adaboost": randomized.AdaBoostStumps,
+        "gaussian_process": kernel.GaussianProcess,
+        "rbf_svc": kernel.RBFSVC,
+        "nu_svc": kernel.NuSVC,
     }
-    try:
-        from paysift.operators.models import online
-        out.update({"passive_aggressive": online.PassiveAggressive,
-                    "sgd_classifier": online.SGDHinge, "perceptron": online.Perceptron})
-    except ImportError:
-        pass
-    try:
-        from paysift.operators.models import neighbors
-        out["knn"] = neighbors.KNeighbors
-    except ImportError:
-        pass
-    try:
-        from paysift.operators.models import randomized
-        out.update({"extra_trees": randomized.ExtraTrees, "extra_tree": randomized.ExtraTree,
-                    "adaboost": randomized.AdaBoostStumps})
-    except ImportError:
-        pass
-    try:
-        from paysift.operators.models import kernel
-        out.update({"gaussian_process": kernel.GaussianProcess, "rbf_svc": kernel.RBFSVC,
-                    "nu_svc": kernel.NuSVC})
-    except ImportError:
-        pass
-    return out

@@ -99,7 +99,7 @@ FROM cum GROUP BY model"""
 
 ROC_CURVE_SQL = _COUNTS_SQL + """
 SELECT model, 0 AS point_no, CAST(NULL AS DOUBLE) AS threshold,
-       CASE WHEN max(N) > 0 THEN 0.0 END AS fpr, CASE WHEN max(P) > 0 THEN 0.0 END AS tpr
+       CAST(0 AS DOUBLE) AS fpr, CAST(0 AS DOUBLE) AS tpr
 FROM cum GROUP BY model
 UNION ALL
 SELECT model, CAST(point_no AS INTEGER), threshold, CASE WHEN N > 0 THEN fp / N END,
@@ -107,7 +107,7 @@ SELECT model, CAST(point_no AS INTEGER), threshold, CASE WHEN N > 0 THEN fp / N
 
 PR_CURVE_SQL = _COUNTS_SQL + """
 SELECT model, 0 AS point_no, CAST(NULL AS DOUBLE) AS threshold, 1.0 AS precision,
-       CASE WHEN max(P) > 0 THEN 0.0 END AS recall
+       CAST(0 AS DOUBLE) AS recall
 FROM cum GROUP BY model
 UNION ALL
 SELECT model, CAST(point_no AS INTEGER), threshold, tp / (tp + fp), CASE WHEN P > 0 THEN tp / P END FROM cum"""

@@ -7,7 +7,8 @@ import os
 import tempfile
 import threading
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app: str = "paysift", master: str | None = None,
@@ -59,6 +60,17 @@ def output_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return "/".join([base, "paysift-out", f"{name}-{key}", *parts])
 
 
+def read_if_there(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The Parquet files in path, or None if the path does not exist.  Any other
+    failure to read is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

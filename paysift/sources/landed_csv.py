@@ -29,7 +29,7 @@ FLAG_FIELDS = {"isFraud", "isFlaggedFraud"}
 
 def cleaned_line(line: str | Column = "line") -> Column:
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(F.regexp_replace(c, "\r$", ""), "^﻿", "")
+    return F.regexp_replace(F.regexp_replace(c, "\r\\z", ""), "^﻿", "")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
