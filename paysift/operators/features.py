@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.columns import parse_decimal, strip_prefix, type_code
+from paysift.operators.models.base import Scaler
 from paysift.schema import FEATURE_COLUMNS
 
 
@@ -41,24 +42,7 @@ def assemble(df: DataFrame, cols: list[str] = FEATURE_COLUMNS, label: str = "isF
     return full.where(ok), full.where(~ok).select("txn_id")
 
 
-def column_moments(df: DataFrame, d: int, features: str = "features") -> tuple[list[float], list[float]]:
-    """Per position: mean and population standard deviation."""
-    r = df.agg(*[F.avg(F.col(features)[j]).alias(f"m{j}") for j in range(d)],
-               *[F.stddev_pop(F.col(features)[j]).alias(f"s{j}") for j in range(d)]).collect()[0]
-    return [r[f"m{j}"] for j in range(d)], [r[f"s{j}"] for j in range(d)]
-
-
-def standardize_with(df: DataFrame, means: list[float], stds: list[float],
-                     features: str = "features") -> DataFrame:
-    """z = (x - m) / s per position, 0 where s is 0."""
-    zs = []
-    for j, (m, s) in enumerate(zip(means, stds)):
-        x = F.col(features)[j]
-        zs.append(F.lit(0.0) if not s else (x - F.lit(m)) / F.lit(s))
-    return df.withColumn(features, F.array(*zs))
-
-
 def standardize(df: DataFrame, d: int = len(FEATURE_COLUMNS), features: str = "features") -> DataFrame:
-    """Zero mean and unit population variance per position (0 for a constant)."""
-    means, stds = column_moments(df, d, features)
-    return standardize_with(df, means, stds, features)
+    """Zero mean and unit population variance per position (0 for a constant),
+    also beside account numbers whose squares exceed a double."""
+    return Scaler.fit(df, d, features).apply(df, features)

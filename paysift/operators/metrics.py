@@ -109,18 +109,26 @@ def ranking_metrics(df: DataFrame, group: list[str], label: str = "label", score
 
 
 def approx_roc_auc(df: DataFrame, group: list[str], label: str = "label", score: str = "score",
-                   n_bins: int = 65_536) -> DataFrame:
-    """ROC AUC from class counts in n_bins equal-width score bins per group:
-    pairs inside one bin count half, so the error is at most half the share
-    of positive-negative pairs that share a bin.  One pass for the ranges,
-    one for the counts; no sort of the scores, and at most n_bins count rows
-    per group."""
-    s = F.col(score)
-    rng = df.groupBy(*group).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
-    width = F.col("_hi") - F.col("_lo")
-    b = F.when(width > 0, F.least(F.floor((s - F.col("_lo")) / width * F.lit(n_bins)), F.lit(n_bins - 1))) \
-         .otherwise(F.lit(0))
-    per = (df.join(small_side(rng), group).withColumn("_bucket", b)
+                   n_bins: int = 256) -> DataFrame:
+    """ROC AUC from class counts in score bins cut at quantiles of the negatives.
+
+    Pairs inside one bin count half.  A bin holds about 1 / n_bins of the
+    negatives however skewed the scores are, and a score at a cut has a bin of its
+    own, so the error is about half of 1 / n_bins at most.  One pass for the cuts,
+    one for the counts; no sort of the scores.
+    """
+    s = F.col(score).cast("double")
+    shares = [i / n_bins for i in range(n_bins + 1)]
+    cuts = df.groupBy(*group).agg(F.sort_array(F.array_distinct(F.percentile_approx(
+        F.when(F.col(label) == 0, s), shares, 40 * n_bins))).alias("_cuts"))
+    # Every 16th cut first, then the 16 from there on.
+    cuts = cuts.withColumn("_coarse", F.filter("_cuts", lambda c, i: i % 16 == 0))
+    block = F.greatest(F.size(F.filter("_coarse", lambda c: c <= s)) - 1, F.lit(0)) * 16
+    placed = df.join(small_side(cuts), group).withColumn("_block", block)
+    near = F.slice("_cuts", F.col("_block") + 1, F.lit(16))
+    reached = F.size(F.filter(near, lambda c: c <= s))
+    on_cut = F.coalesce(F.array_contains(near, s), F.lit(False)).cast("int")
+    per = (placed.withColumn("_bucket", 2 * (F.col("_block") + reached) - on_cut)
            .groupBy(*group, "_bucket").agg(F.count_if(F.col(label) == 1).alias("pos"),
                                            F.count_if(F.col(label) == 0).alias("neg")))
     w = Window.partitionBy(*group).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)

@@ -22,7 +22,11 @@ class _NBModel(FittedModel):
 
 class GaussianNB(Classifier):
     """Per class: prior, feature means and population variances, each
-    variance plus var_smoothing times the largest feature variance."""
+    variance plus var_smoothing times the largest feature variance.
+
+    If the square of a value would exceed a double, all features are divided by
+    one power of two, which changes no posterior.
+    """
     name = "gaussian_nb"
 
     def __init__(self, var_smoothing: float = 1e-9):
@@ -30,7 +34,9 @@ class GaussianNB(Classifier):
 
     def fit(self, df: DataFrame) -> _NBModel:
         d = n_features(df)
-        x = F.col("features")
+        largest = df.agg(F.max(F.array_max(F.transform("features", F.abs)))).first()[0] or 0.0
+        unit = 1.0 if largest < 1e150 else 2.0 ** math.frexp(largest)[1]
+        x = [F.col("features")[j] / F.lit(unit) for j in range(d)]
         total = df.agg(F.count(F.lit(1)).alias("n"),
                        *[F.var_pop(x[j]).alias(f"v{j}") for j in range(d)]).first()
         eps = self.var_smoothing * max(float(total[f"v{j}"] or 0.0) for j in range(d))
@@ -55,7 +61,7 @@ class GaussianNB(Classifier):
             acc = F.lit(prior)
             for j in range(d):
                 acc = acc - F.lit(0.5 * math.log(2 * math.pi * var[j])) \
-                    - F.pow(xc[j] - F.lit(mu[j]), 2) / F.lit(2 * var[j])
+                    - F.pow(xc[j] / F.lit(unit) - F.lit(mu[j]), 2) / F.lit(2 * var[j])
             return acc
         return _NBModel(log_joint)
 

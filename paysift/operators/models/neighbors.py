@@ -24,44 +24,48 @@ from paysift.operators.models.base import Classifier, FittedModel
 BLOCK_ROWS = 20_000
 
 
-def _scaled_sq_dist(q: np.ndarray, r: np.ndarray) -> np.ndarray:
-    """Squared Euclidean distances per pair of rows.  Very large inputs are
-    first divided by a power of two, which is exact, so squares stay finite
-    and equal distances stay equal."""
-    big = max(np.abs(q).max(initial=0.0), np.abs(r).max(initial=0.0))
-    scale = 1.0 if big < 1e150 else float(2.0 ** (np.frexp(big)[1]))
-    qs, rs = q / scale, r / scale
-    d = ((qs[:, None, :] - rs[None, :, :]) ** 2).sum(axis=2)
-    return d, scale
+_FAR = 2.0 ** 600
+
+
+def _sq_dist(q: np.ndarray, r: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Squared Euclidean distances per pair of rows, and which pairs are far:
+    their squares exceed a double, so their distance is in units of _FAR."""
+    apart = q[:, None, :] - r[None, :, :]
+    with np.errstate(over="ignore"):
+        d = (apart ** 2).sum(axis=2)
+    far = np.isinf(d)
+    d[far] = ((apart[far] / _FAR) ** 2).sum(axis=1)
+    return d, far
+
+
+_NEAREST = "qid long, rid long, far boolean, dist double, rlabel int"
 
 
 def _local_topk(k: int):
     def run(qpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
         if qpdf.empty or rpdf.empty:
-            return pd.DataFrame({"qid": [], "rid": [], "dist": [], "rlabel": []})
+            return pd.DataFrame({"qid": [], "rid": [], "far": [], "dist": [], "rlabel": []})
         q = np.stack(qpdf["features"].to_numpy())
         r = np.stack(rpdf["features"].to_numpy())
-        rid = rpdf["rid"].to_numpy()
-        rlab = rpdf["rlabel"].to_numpy()
+        qid, rid, rlab = qpdf["qid"].to_numpy(), rpdf["rid"].to_numpy(), rpdf["rlabel"].to_numpy()
         out = []
         for start in range(0, len(q), 64):
-            d2, scale = _scaled_sq_dist(q[start:start + 64], r)
-            kk = min(k, r.shape[0])
-            # Order by (distance, id); ids break ties exactly.
-            order = np.lexsort((np.broadcast_to(rid, d2.shape), d2), axis=1)[:, :kk]
-            for i in range(order.shape[0]):
-                for j in order[i]:
-                    # Squared distance: ranking on it keeps ties that sqrt would merge.
-                    out.append((int(qpdf["qid"].iat[start + i]), int(rid[j]),
-                                float(d2[i, j] * scale * scale), int(rlab[j])))
-        return pd.DataFrame(out, columns=["qid", "rid", "dist", "rlabel"])
+            d2, far = _sq_dist(q[start:start + 64], r)
+            # Order by (distance, id); ids break ties exactly.  Squared distances
+            # keep ties that sqrt would merge.
+            best = np.lexsort((np.broadcast_to(rid, d2.shape), d2, far), axis=1)[:, :k]
+            at = np.repeat(np.arange(len(d2)), best.shape[1]), best.ravel()
+            out.append(pd.DataFrame({"qid": qid[start + at[0]], "rid": rid[at[1]], "far": far[at],
+                                     "dist": d2[at], "rlabel": rlab[at[1]]}))
+        return pd.concat(out, ignore_index=True)
     return run
 
 
 def nearest_neighbours(query: DataFrame, reference: DataFrame, k: int = 5,
                        block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """(qid, rid, dist, rlabel, rank) of the k nearest reference rows per
-    query row, dist being the squared Euclidean distance.
+    """(qid, rid, far, dist, rlabel, rank) of the k nearest reference rows per
+    query row, dist being the squared Euclidean distance (of far pairs in units
+    of _FAR, as it exceeds a double).
     query: (qid, features); reference: (rid, features, rlabel)."""
     nq, nr = query.count(), reference.count()
     bq, br = max(1, math.ceil(nq / block_rows)), max(1, math.ceil(nr / block_rows))
@@ -74,8 +78,8 @@ def nearest_neighbours(query: DataFrame, reference: DataFrame, k: int = 5,
         "qb", F.col("qb").cast("long"))
     ship_package(q_rep.sparkSession)
     cand = (q_rep.groupBy("qb", "rb").cogroup(r_rep.groupBy("qb", "rb"))
-            .applyInPandas(_local_topk(k), "qid long, rid long, dist double, rlabel int"))
-    w = Window.partitionBy("qid").orderBy("dist", "rid")
+            .applyInPandas(_local_topk(k), _NEAREST))
+    w = Window.partitionBy("qid").orderBy("far", "dist", "rid")
     return cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
@@ -140,9 +144,9 @@ class ApproxKNNModel(FittedModel):
         cand = (qb.select("tbl", "bucket", "sub", "qid", "features").groupBy("tbl", "bucket", "sub")
                 .cogroup(ref.select("tbl", "bucket", "sub", "rid", "features", "rlabel")
                          .groupBy("tbl", "bucket", "sub"))
-                .applyInPandas(_local_topk(self.k), "qid long, rid long, dist double, rlabel int"))
-        cand = cand.groupBy("qid", "rid").agg(F.min("dist").alias("dist"), F.first("rlabel").alias("rlabel"))
-        w = Window.partitionBy("qid").orderBy("dist", "rid")
+                .applyInPandas(_local_topk(self.k), _NEAREST))
+        cand = cand.dropDuplicates(["qid", "rid"])
+        w = Window.partitionBy("qid").orderBy("far", "dist", "rid")
         top = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= self.k).persist()
         full = top.groupBy("qid").count().where(F.col("count") >= self.k).select("qid").persist()
         found = top.join(full, "qid", "left_semi")

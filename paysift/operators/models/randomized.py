@@ -28,8 +28,6 @@ from paysift.session import ship_package
 
 from paysift.operators.models.base import Classifier, FittedModel, n_features, sigmoid
 
-MAX_LEVELS = 64
-
 
 class Forest:
     """Trees as flat node arrays; feature -1 marks a leaf."""
@@ -57,15 +55,14 @@ class Forest:
 def route(x: np.ndarray, feature, threshold, left, right) -> np.ndarray:
     """Node reached by each row (stops at leaves)."""
     node = np.zeros(len(x), dtype=np.int64)
-    for _ in range(MAX_LEVELS + 2):
+    while True:
         f = feature[node]
         internal = f >= 0
         if not internal.any():
-            break
+            return node
         idx = np.nonzero(internal)[0]
         go_left = x[idx, f[idx]] <= threshold[node[idx]]
         node[idx] = np.where(go_left, left[node[idx]], right[node[idx]])
-    return node
 
 
 def _level_fn(trees, open_cands: dict, d: int):
@@ -135,8 +132,8 @@ class ExtraTrees(Classifier):
     candidates per node, best Gini kept, grown until pure."""
     name = "extra_trees"
 
-    def __init__(self, n_trees: int = 10, seed: int = 0, max_levels: int = MAX_LEVELS):
-        self.n_trees, self.seed, self.max_levels = n_trees, seed, max_levels
+    def __init__(self, n_trees: int = 10, seed: int = 0):
+        self.n_trees, self.seed = n_trees, seed
 
     def fit(self, df: DataFrame) -> ForestModel:
         d = n_features(df)
@@ -155,7 +152,7 @@ class ExtraTrees(Classifier):
             forest.value[t][0] = root[1] / max(root[0] + root[1], 1)
             forest.count[t][0] = root[0] + root[1]
             pending[(t, 0)] = root
-        for _level in range(self.max_levels):
+        while True:
             open_cands: dict[int, dict[int, list]] = {}
             for (t, nd), (n0, n1, mn, mx) in pending.items():
                 varying = np.nonzero(mx > mn)[0]

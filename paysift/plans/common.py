@@ -2,7 +2,8 @@
 its splits, built from the tables in a data folder.
 
 The balanced subset and its split assignment are persisted and reused
-within a session, as later jobs all start from them.
+within a session, as later jobs all start from them, until the files of the
+transaction log change.
 """
 
 from __future__ import annotations
@@ -13,13 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from paysift.operators import cleaning, features, sampling
 from paysift.operators.partitioning import right_sized
 from paysift.schema import SOURCE_COLUMNS
+from paysift.session import data_version
 from paysift.sources.tables import read_txn_log, read_txn_scores
 
 _CACHE: dict[tuple, DataFrame] = {}
 
 
-def _cached(spark: SparkSession, key: tuple, build) -> DataFrame:
-    full = (id(spark.sparkContext._jsc), *key)
+def log_version(spark: SparkSession, data_dir: str) -> str:
+    """A name for the present files of the transaction log."""
+    return data_version(spark, data_dir, "txn_log")
+
+
+def _cached(spark: SparkSession, data_dir: str, key: tuple, build) -> DataFrame:
+    full = (id(spark.sparkContext._jsc), data_dir, log_version(spark, data_dir), *key)
     df = _CACHE.get(full)
     if df is None or not df.sparkSession.sparkContext._jsc:
         df = build()
@@ -35,7 +42,7 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The balanced subset: all fraud rows and as many legitimate ones,
     columns of the clean table without arrived_at.  Persisted."""
-    return _cached(spark, ("balanced", data_dir, seed), lambda: right_sized(sampling.balance_classes(
+    return _cached(spark, data_dir, ("balanced", seed), lambda: right_sized(sampling.balance_classes(
         clean(spark, data_dir).drop("arrived_at"), "isFraud", seed)))
 
 
@@ -47,7 +54,7 @@ def encoded_balanced(spark: SparkSession, data_dir: str, seed: int = 0) -> DataF
 def split_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balanced subset with `split` (train, test or validation) of the
     70/15/15 split.  Persisted."""
-    return _cached(spark, ("split_balanced", data_dir), lambda: sampling.train_test_validation_split(
+    return _cached(spark, data_dir, ("split_balanced",), lambda: sampling.train_test_validation_split(
         balanced(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK))
 
 
@@ -62,7 +69,7 @@ def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     def build():
         feats, _ = features.assemble(split_balanced(spark, data_dir), keep=["split"])
         return right_sized(feats)
-    return _cached(spark, ("model_input", data_dir), build)
+    return _cached(spark, data_dir, ("model_input",), build)
 
 
 def scored(spark: SparkSession, data_dir: str) -> DataFrame:

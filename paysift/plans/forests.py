@@ -2,7 +2,8 @@
 forest and principal components, all trained on the train split of the
 70/15/15 split of the balanced subset.
 
-Fitted models are saved under the session's shared folder and reused.
+Fitted models are saved under the session's shared folder and reused while the
+files of the transaction log stay the same.
 """
 
 from __future__ import annotations
@@ -27,10 +28,11 @@ def _train(spark, data_dir):
 
 def forest_model(spark: SparkSession, data_dir: str, n_trees: int = 100, seed: int = 0) -> mllib.MLlibModel:
     """The random forest fitted on the train split; saved once, then loaded."""
-    key = (id(spark.sparkContext._jsc), data_dir, n_trees, seed)
+    version = common.log_version(spark, data_dir)
+    key = (id(spark.sparkContext._jsc), data_dir, version, n_trees, seed)
     if key in _FITTED:
         return _FITTED[key]
-    path = output_dir(spark, data_dir, "models", f"random_forest_{n_trees}_{seed}")
+    path = output_dir(spark, data_dir, "models", version, f"random_forest_{n_trees}_{seed}")
     try:
         model = mllib.MLlibModel(RandomForestClassificationModel.load(path))
     except Exception:
@@ -173,10 +175,11 @@ def split_pr_report(spark: SparkSession, data_dir: str, refit_per_split: bool =
 
 def isolation_model(spark: SparkSession, data_dir: str) -> IsolationForestModel:
     """The 100-tree isolation forest fitted on the train split; saved once."""
-    key = (id(spark.sparkContext._jsc), data_dir, "iforest")
+    version = common.log_version(spark, data_dir)
+    key = (id(spark.sparkContext._jsc), data_dir, version, "iforest")
     if key in _FITTED:
         return _FITTED[key]
-    path = output_dir(spark, data_dir, "models", "isolation_forest")
+    path = output_dir(spark, data_dir, "models", version, "isolation_forest")
     try:
         model = IsolationForestModel.load(path, spark)
     except Exception:

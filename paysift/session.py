@@ -9,6 +9,7 @@ import threading
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(app: str = "paysift", master: str | None = None,
@@ -71,6 +72,15 @@ def read_if_there(spark: SparkSession, path: str, schema) -> DataFrame | None:
         return None
 
 
+def data_version(spark: SparkSession, data_dir: str, table: str) -> str:
+    """A short name for the present files of a table: their paths, sizes and times.
+    What was derived from other files has another name."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, table))
+             .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)").alias("h")))
+    n, total = files.agg(F.count("*"), F.sum("h")).first()
+    return hashlib.sha1(f"{n} {total}".encode()).hexdigest()[:12]
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

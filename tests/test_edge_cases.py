@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from paysift.functions.columns import strip_prefix, type_code
 from paysift.operators import distributions, metrics, profile, ranking, sampling
+from paysift.plans import common
 
 # Made-up labels and scores with ties.
 SCORES = [(1, 0.9), (1, 0.8), (0, 0.8), (1, 0.6), (0, 0.5), (1, 0.3), (0, 0.3), (0, 0.1)]
@@ -59,6 +60,29 @@ def test_approx_auc_close_to_exact(spark):
     assert abs(exact - approx) < 0.005
 
 
+def test_approx_auc_on_skewed_scores(spark):
+    rng = np.random.default_rng(4)
+    y = rng.integers(0, 2, 5000)
+    s = np.exp(12 * rng.normal(y * 1.5, 1.0))  # nearly all scores lie close to 0
+    s[:800] = 1e-3  # and many are equal
+    df = spark.createDataFrame([("m", i, int(a), float(b)) for i, (a, b) in enumerate(zip(y, s))],
+                               "model string, txn_id long, label int, score double")
+    exact = metrics.ranking_metrics(df, ["model"]).first()["roc_auc"]
+    approx = metrics.approx_roc_auc(df, ["model"]).first()["roc_auc_approx"]
+    assert abs(exact - approx) < 0.005
+
+
+def test_new_files_replace_derived_results(spark, root, tmp_path):
+    folder = str(tmp_path / "data")
+    log = spark.read.parquet(f"{root}/sf0.001/txn_log.parquet")
+    fraud = log.where("isFraud = 1")
+    log.where("txn_id % 2 = 0").write.parquet(f"{folder}/txn_log.parquet")
+    before = common.balanced(spark, folder).where("isFraud = 1").count()
+    assert common.balanced(spark, folder) is common.balanced(spark, folder)
+    fraud.write.mode("append").parquet(f"{folder}/txn_log.parquet")
+    assert common.balanced(spark, folder).where("isFraud = 1").count() > before
+
+
 def test_strings(spark):
     # Made-up account names and type spellings.
     df = spark.createDataFrame([(1, "C123"), (2, "M123"), (3, "cM007"), (4, "X12"), (5, "C1M"), (6, "CM"),

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from paysift.operators import features
 from paysift.operators.isolation import IsolationForest
 from paysift.operators.metrics import ranking_metrics
 from paysift.operators.models import bayes, moments, neighbors
@@ -209,3 +210,31 @@ def test_forest_does_not_depend_on_input_partitioning(spark, blob_sets):
     b = RandomForest(n_trees=10).fit(train.repartition(5)).transform(test).select("txn_id", "score") \
         .orderBy("txn_id").collect()
     assert a == b
+
+
+HUGE = 1.5e248  # what an account number of 249 digits reads as
+
+
+def test_standardize_beside_a_very_long_number(spark):
+    x = [[float(i), 1000.0 + i] for i in range(20)] + [[HUGE, 7.0]]
+    rows = features.standardize(frame(spark, x, [0] * 21), 2).collect()
+    z = np.array([r["features"] for r in rows])
+    assert np.allclose(z.mean(axis=0), 0) and np.allclose(z.var(axis=0), 1)
+
+
+def test_gaussian_nb_beside_a_very_long_number(spark):
+    x = [[float(i), 5.0 * i] for i in range(20)] + [[HUGE, 7.0]]
+    train = frame(spark, x, [i % 2 for i in range(20)] + [1])
+    scores = [r["score"] for r in bayes.GaussianNB().fit(train).transform(train).collect()]
+    assert np.isfinite(scores).all() and scores[-1] > 0.99 and max(scores[:-1]) < 0.5
+
+
+def test_neighbours_beside_a_very_long_number(spark):
+    ref = spark.createDataFrame([(i, [float(i)], 0) for i in range(1, 2001)] + [(9001, [HUGE], 1), (9002, [2 * HUGE], 1)],
+                                "rid long, features array<double>, rlabel int")
+    query = spark.createDataFrame([(1, [1000.0]), (2, [HUGE])], "qid long, features array<double>")
+    nearest = {}
+    for r in neighbors.nearest_neighbours(query, ref, 5).orderBy("qid", "rank").collect():
+        nearest.setdefault(r["qid"], []).append(r["rid"])
+    assert nearest[1] == [1000, 999, 1001, 998, 1002]
+    assert nearest[2] == [9001, 1, 2, 3, 4]
