@@ -8,7 +8,7 @@ table or to the quarantine with the first rule it breaks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.functions.columns import TYPE_CODES, trim_space
@@ -24,16 +24,15 @@ def first_arrivals(log: DataFrame) -> DataFrame:
     """One row per txn_id: the values of its earliest delivery, the arrival
     time of that delivery and n_rows, the number of deliveries.
 
-    One shuffle on txn_id; rows that share txn_id and arrival time are
-    copies, so the pick is deterministic.
+    One shuffle and one sort on txn_id: the first row is the one with none
+    before it, so a txn_id delivered very often is never held as a whole, unless
+    n_rows is used.  Rows that share txn_id and arrival time are copies, so the
+    pick is deterministic.
     """
-    payload = F.struct(*[F.col(c) for c in SOURCE_COLUMNS])
-    return (log.groupBy("txn_id")
-            .agg(F.min_by(payload, "arrived_at").alias("_first"),
-                 F.min("arrived_at").alias("arrived_at"),
-                 F.count(F.lit(1)).alias("n_rows"))
-            .select("txn_id", *[F.col(f"_first.{c}").alias(c) for c in SOURCE_COLUMNS],
-                    "arrived_at", "n_rows"))
+    deliveries = Window.partitionBy("txn_id")
+    earlier = F.lag(F.lit(1)).over(deliveries.orderBy(F.col("arrived_at").asc_nulls_last()))
+    return (log.select("txn_id", *SOURCE_COLUMNS, "arrived_at", F.count(F.lit(1)).over(deliveries).alias("n_rows"), earlier.alias("_earlier"))
+            .where(F.col("_earlier").isNull()).drop("_earlier"))
 
 
 def normalise(df: DataFrame) -> DataFrame:

@@ -112,7 +112,7 @@ class IsolationForestModel:
 
     def save(self, path: str, spark) -> None:
         spark.createDataFrame(self.nodes, NODE_SCHEMA).withColumn("psi", F.lit(self.psi)) \
-            .coalesce(1).write.mode("overwrite").parquet(path)
+            .coalesce(1).write.parquet(path)
 
     @classmethod
     def load(cls, path: str, spark) -> "IsolationForestModel":

@@ -27,12 +27,14 @@ def latest_scores(scores: DataFrame, keys: tuple[str, str] = ("txn_id", "model")
             .agg(F.max_by("score", time_col).alias("score"), F.max(time_col).alias(time_col)))
 
 
-def scored_set(scores: DataFrame, clean: DataFrame, label_col: str = "isFraud") -> DataFrame:
+def scored_set(scores: DataFrame, clean: DataFrame, label_col: str = "isFraud",
+               keep: list[str] | None = None) -> DataFrame:
     """(model, txn_id, label, score): latest non-null scores of clean
-    transactions, labelled with isFraud."""
+    transactions, labelled with isFraud; and any columns of clean to keep."""
+    keep = keep or []
     latest = latest_scores(scores).where(F.col("score").isNotNull())
-    labels = clean.select("txn_id", F.col(label_col).alias("label"))
-    return latest.join(labels, "txn_id").select("model", "txn_id", "label", "score")
+    labels = clean.select("txn_id", F.col(label_col).alias("label"), *keep)
+    return latest.join(labels, "txn_id").select("model", "txn_id", "label", "score", *keep)
 
 
 def confusion(df: DataFrame, group: list[str], label: str = "label", prediction: str = "prediction") -> DataFrame:

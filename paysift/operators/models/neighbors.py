@@ -11,15 +11,17 @@ rows is materialised, and no task holds more than two blocks.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.session import ship_package
 
-from paysift.operators.models.base import Classifier, FittedModel
+from paysift.operators.models.base import Classifier, FittedModel, dot, n_features
 
 BLOCK_ROWS = 20_000
 
@@ -112,38 +114,34 @@ class KNeighbors(Classifier):
 
 
 class ApproxKNNModel(FittedModel):
-    def __init__(self, reference: DataFrame, scaler, planes: np.ndarray, offsets: np.ndarray,
-                 width: float, k: int, block_rows: int):
-        self.reference, self.scaler = reference, scaler
-        self.planes, self.offsets, self.width = planes, offsets, width
-        self.k, self.block_rows = k, block_rows
-
-    def _buckets(self, df: DataFrame, feat: str) -> DataFrame:
-        """Explode rows to (table, bucket): per table, the cell of a few
-        random projections of the scaled features."""
-        z = self.scaler.columns(F.col(feat))
-        keys = []
-        for t in range(self.planes.shape[0]):
-            cells = [F.floor((sum((z[j] * F.lit(float(self.planes[t, p, j])) for j in range(len(z))),
-                                  F.lit(0.0)) + F.lit(float(self.offsets[t, p]))) / F.lit(self.width))
-                     for p in range(self.planes.shape[1])]
-            keys.append(F.struct(F.lit(t).alias("tbl"), F.xxhash64(*cells).alias("bucket")))
-        return df.withColumn("_k", F.explode(F.array(*keys))).select("*", "_k.tbl", "_k.bucket").drop("_k")
+    def __init__(self, reference: DataFrame, planes: np.ndarray, edges: list[list[float]], k: int, block_rows: int):
+        self.reference, self.planes, self.edges, self.k, self.block_rows = reference, planes, edges, k, block_rows
+
+    def cells(self, df: DataFrame) -> DataFrame:
+        """df once for each table `tbl`, with its `cell` there."""
+        places = [f"_p{t}" for t in range(len(self.planes))]
+        cells = [f"_c{t}" for t in range(len(self.planes))]
+        df = df.select("*", *[_along(F.col("features"), plane).alias(p) for plane, p in zip(self.planes, places)])
+        df = Bucketizer(splitsArray=self.edges, inputCols=places, outputCols=cells, handleInvalid="keep").transform(df)
+        each = F.array(*[F.struct(F.lit(t).alias("tbl"), F.col(c).cast("int").alias("cell")) for t, c in enumerate(cells)])
+        return df.withColumn("_k", F.explode(each)).select("*", "_k.tbl", "_k.cell").drop("_k", *places, *cells)
+
+    def _parts(self, df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("tbl", "cell").agg(F.ceil(F.count(F.lit(1)) / self.block_rows).cast("int").alias(name))
 
     def neighbours(self, q: DataFrame) -> DataFrame:
-        ref = self._buckets(self.reference, "features").persist()
-        sizes = ref.groupBy("tbl", "bucket").agg(F.count(F.lit(1)).alias("_n")).persist()
-        sizes = sizes.withColumn("_subs", F.ceil(F.col("_n") / F.lit(self.block_rows)).cast("int"))
-        ref = ref.join(sizes, ["tbl", "bucket"]).withColumn("sub", F.pmod(F.xxhash64("rid"), F.col("_subs")))
-        qb = self._buckets(q, "features").join(sizes, ["tbl", "bucket"])
-        # A hot bucket's reference rows are split into sub-blocks of bounded
-        # size; its query rows visit every sub-block.
-        qb = qb.withColumn("sub", F.explode(F.sequence(F.lit(0), F.col("_subs") - 1))).withColumn(
-            "sub", F.col("sub").cast("long"))
+        """As nearest_neighbours, among the reference rows that share a cell."""
+        ref, asked = self.cells(self.reference), self.cells(q)
+        # Cells of equal rows can be large: blocks of their rows meet in tasks of their own.
+        sizes = self._parts(ref, "_rs").join(self._parts(asked, "_qs"), ["tbl", "cell"]).persist()
+        block = lambda key, n: F.pmod(F.xxhash64(key), F.col(n)).cast("int")
+        each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+        ref = ref.join(sizes, ["tbl", "cell"]).withColumn("rb", block("rid", "_rs")).withColumn("qb", each("_qs"))
+        asked = asked.join(sizes, ["tbl", "cell"]).withColumn("qb", block("qid", "_qs")).withColumn("rb", each("_rs"))
+        keys = ["tbl", "cell", "qb", "rb"]
         ship_package(q.sparkSession)
-        cand = (qb.select("tbl", "bucket", "sub", "qid", "features").groupBy("tbl", "bucket", "sub")
-                .cogroup(ref.select("tbl", "bucket", "sub", "rid", "features", "rlabel")
-                         .groupBy("tbl", "bucket", "sub"))
+        cand = (asked.select(*keys, "qid", "features").groupBy(*keys)
+                .cogroup(ref.select(*keys, "rid", "features", "rlabel").groupBy(*keys))
                 .applyInPandas(_local_topk(self.k), _NEAREST))
         cand = cand.dropDuplicates(["qid", "rid"])
         w = Window.partitionBy("qid").orderBy("far", "dist", "rid")
@@ -167,29 +165,33 @@ class ApproxKNNModel(FittedModel):
         raise NotImplementedError("neighbour scores need a join; use transform")
 
 
+def _along(x: Column, direction: np.ndarray) -> Column:
+    """The features' place along a direction."""
+    return dot([x[j] for j in range(len(direction))], direction)
+
+
 class ApproxKNeighbors(Classifier):
-    """k nearest neighbours among candidates that share a random-projection
-    bucket (Datar et al., 2004) in any of several tables; rows left with
-    fewer than k candidates are searched exactly.  Distances are Euclidean
-    on the raw features, as in KNeighbors."""
+    """k nearest neighbours among rows that lie close along a random direction.
+
+    Each of several tables has a direction, cut at quantiles of the training rows
+    into cells of about cell_rows, so a cell stays as small when the training set
+    grows.  Rows left with fewer than k candidates are searched exactly.
+    Distances are Euclidean on the raw features, as in KNeighbors."""
     name = "knn_approx"
 
-    def __init__(self, k: int = 5, n_tables: int = 4, n_projections: int = 2, width: float = 0.25,
-                 seed: int = 0, block_rows: int = BLOCK_ROWS):
-        self.k, self.n_tables, self.n_proj, self.width = k, n_tables, n_projections, width
+    def __init__(self, k: int = 5, n_tables: int = 4, cell_rows: int = 1000, seed: int = 0, block_rows: int = BLOCK_ROWS):
+        self.k, self.n_tables, self.cell_rows = k, n_tables, cell_rows
         self.seed, self.block_rows = seed, block_rows
 
     def fit(self, df: DataFrame) -> ApproxKNNModel:
-        from paysift.operators.models.base import Scaler, n_features
-        d = n_features(df)
-        per = Scaler.fit(df, d)
-        # One common scale for every feature keeps the raw Euclidean geometry.
-        spread = per.std * per.maxabs
-        common = float(spread.max()) if spread.max() > 0 else 1.0
-        sc = Scaler(np.full(d, common), per.mean * per.maxabs / common, np.ones(d))
-        rng = np.random.default_rng(self.seed)
-        planes = rng.normal(size=(self.n_tables, self.n_proj, d))
-        offsets = rng.uniform(0, self.width, size=(self.n_tables, self.n_proj))
-        ref = df.select(F.col("txn_id").alias("rid"), "features",
-                        F.col("label").cast("int").alias("rlabel")).persist()
-        return ApproxKNNModel(ref, sc, planes, offsets, self.width, self.k, self.block_rows)
+        planes = np.random.default_rng(self.seed).normal(size=(self.n_tables, n_features(df)))
+        ref = df.select(F.col("txn_id").alias("rid"), "features", F.col("label").cast("int").alias("rlabel")).persist()
+        n_cells = math.ceil(ref.count() / self.cell_rows)
+        names = [f"p{t}" for t in range(self.n_tables)]
+        places = ref.select(*[_along(F.col("features"), plane).alias(p) for plane, p in zip(planes, names)])
+        inner = [i / n_cells for i in range(1, n_cells)]
+        cuts = places.approxQuantile(names, inner, 1 / (4 * n_cells)) if inner else [[]] * self.n_tables
+        edges = [[-math.inf, *sorted(set(c) - {-math.inf, math.inf}), math.inf] for c in cuts]
+        # A table of one cell needs a cut for Bucketizer: everything lies below it.
+        edges = [e if len(e) > 2 else [-math.inf, sys.float_info.max, math.inf] for e in edges]
+        return ApproxKNNModel(ref, planes, edges, self.k, self.block_rows)

@@ -1,9 +1,10 @@
 """Online linear classifiers trained by iterative parameter mixing.
 
 Each epoch, every partition runs the online update over its rows (in a
-seeded order) starting from the broadcast weights, and the new weights are
-averaged, weighted by row count (McDonald et al., 2010).  Features are
-scaled first; labels are -1/+1; score is the margin w . z + b.
+seeded order, a batch at a time) starting from the same weights, and the new
+weights are averaged, weighted by row count (McDonald et al., 2010).  Rows are
+dealt to partitions by txn_id, so a fit doesn't depend on how the input was
+partitioned.  Features are scaled first; labels are -1/+1; score is the margin w . z + b.
 """
 
 from __future__ import annotations
@@ -11,29 +12,29 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paysift.session import ship_package
 
 from paysift.operators.models.base import Classifier, Scaler, n_features
 from paysift.operators.models.moments import LinearModel
+from paysift.operators.partitioning import stable_layout
 
 
 def _epoch_fn(update, w0: np.ndarray, t0: int, epoch: int, seed: int):
     def run(batches):
-        frames = [p for p in batches if not p.empty]
-        if not frames:
-            return
-        pdf = pd.concat(frames)
-        x = np.stack(pdf["features"].to_numpy())
-        x = np.hstack([x, np.ones((len(x), 1))])
-        y = np.where(pdf["label"].to_numpy() == 1, 1.0, -1.0)
-        order = np.random.default_rng([seed, epoch, int(pdf["txn_id"].min())]).permutation(len(x))
-        w = w0.copy()
-        t = t0
-        for i in order:
-            t += 1
-            w = update(w, x[i], y[i], t)
-        yield pd.DataFrame({"n": [len(x)], "w": [w.tolist()]})
+        w, t = w0.copy(), t0
+        for number, pdf in enumerate(batches):
+            if pdf.empty:
+                continue
+            x = np.stack(pdf["features"].to_numpy())
+            x = np.hstack([x, np.ones((len(x), 1))])
+            y = np.where(pdf["label"].to_numpy() == 1, 1.0, -1.0)
+            for i in np.random.default_rng([seed, epoch, number]).permutation(len(x)):
+                t += 1
+                w = update(w, x[i], y[i], t)
+        if t > t0:
+            yield pd.DataFrame({"n": [t - t0], "w": [w.tolist()]})
     return run
 
 
@@ -47,7 +48,7 @@ class _Online(Classifier):
     def fit(self, df: DataFrame) -> LinearModel:
         d = n_features(df)
         sc = Scaler.fit(df, d)
-        data = sc.apply(df).select("txn_id", "features", "label").persist()
+        data = stable_layout(sc.apply(df).select("txn_id", "features", "label"), order=F.xxhash64("txn_id")).persist()
         n_total = data.count()
         w = np.zeros(d + 1)
         seen = 0

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 ROWS_PER_PARTITION = 100_000
 
@@ -26,11 +26,12 @@ def right_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) ->
     return out
 
 
-def stable_layout(df: DataFrame, key: str = "txn_id", rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+def stable_layout(df: DataFrame, key: str = "txn_id", rows_per_partition: int = ROWS_PER_PARTITION,
+                  order: Column | str | None = None) -> DataFrame:
     """df hash-partitioned on key into a count-derived number of partitions
-    and sorted within them, so that per-partition random draws (such as
+    and sorted within them (by order, if given, then key), so that per-partition random draws (such as
     MLlib's bootstrap samples) depend on the rows only, not on how the
     input happened to be partitioned."""
     n = df.count()
     parts = max(1, math.ceil(n / rows_per_partition))
-    return df.repartition(parts, key).sortWithinPartitions(key)
+    return df.repartition(parts, key).sortWithinPartitions(*([] if order is None else [order]), key)

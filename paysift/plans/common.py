@@ -72,10 +72,11 @@ def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cached(spark, data_dir, ("model_input",), build)
 
 
-def scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(model, txn_id, label, score) of the deployed models' latest scores."""
+def scored(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
+    """(model, txn_id, label, score) of the deployed models' latest scores, and
+    any columns of the clean transactions to keep."""
     from paysift.operators.metrics import scored_set
-    return scored_set(read_txn_scores(spark, data_dir), clean(spark, data_dir))
+    return scored_set(read_txn_scores(spark, data_dir), clean(spark, data_dir), keep=keep)
 
 
 def rule_scored(spark: SparkSession, data_dir: str) -> DataFrame:

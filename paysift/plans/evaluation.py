@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from paysift.operators import anomaly, metrics
 from paysift.plans import common
 from paysift.plans.sql_clean import CLEAN_CTE, SCORED_CTE
-from paysift.session import output_dir
+from paysift.session import run_output_dir
 
 G = ["model"]
 
@@ -27,8 +27,8 @@ def model_score_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("accuracy").alias("accuracy_05"))
     rep = rank.join(hard, "model").select("model", "n", "n_pos", "roc_auc", "average_precision",
                                           "precision_05", "recall_05", "accuracy_05")
-    out = output_dir(spark, data_dir, "model_score_evaluation")
-    rep.write.mode("overwrite").parquet(out)
+    out = run_output_dir(spark, data_dir, "model_score_evaluation")
+    rep.write.parquet(out)
     s.unpersist()
     return spark.read.parquet(out)
 
@@ -38,6 +38,13 @@ def precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.confusion(metrics.hard_labels(common.scored(spark, data_dir)), G).drop("accuracy")
 
 
+def confusion_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts of score > 0.5 per model and transaction type: where each
+    model errs."""
+    s = common.scored(spark, data_dir, keep=["type"])
+    return metrics.confusion(metrics.hard_labels(s), ["model", "type"]).select("model", "type", "tp", "fp", "fn", "tn")
+
+
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of correct hard labels per model."""
     s = metrics.hard_labels(common.scored(spark, data_dir))
@@ -123,6 +130,11 @@ PRECISION_RECALL_SQL = _HARD_SQL + """
 SELECT model, tp, fp, fn, tn, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS precision,
        CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END AS recall FROM conf"""
 
+CONFUSION_BY_TYPE_SQL = CLEAN_CTE + SCORED_CTE + """
+SELECT s.model, c.type, count_if(label = 1 AND s.score > 0.5) AS tp, count_if(label = 0 AND s.score > 0.5) AS fp,
+       count_if(label = 1 AND s.score <= 0.5) AS fn, count_if(label = 0 AND s.score <= 0.5) AS tn
+FROM scored s JOIN clean c USING (txn_id) GROUP BY s.model, c.type"""
+
 ACCURACY_SQL = _HARD_SQL + """
 SELECT model, tp + fp + fn + tn AS n, (tp + tn) / (tp + fp + fn + tn) AS accuracy FROM conf"""
 

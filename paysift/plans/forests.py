@@ -17,7 +17,7 @@ from paysift.operators.isolation import IsolationForest, IsolationForestModel
 from paysift.operators.models import mllib
 from paysift.plans import common
 from paysift.schema import FEATURE_COLUMNS
-from paysift.session import output_dir
+from paysift.session import output_dir, run_output_dir, saved_once
 
 _FITTED: dict = {}
 
@@ -32,12 +32,14 @@ def forest_model(spark: SparkSession, data_dir: str, n_trees: int = 100, seed: i
     key = (id(spark.sparkContext._jsc), data_dir, version, n_trees, seed)
     if key in _FITTED:
         return _FITTED[key]
-    path = output_dir(spark, data_dir, "models", version, f"random_forest_{n_trees}_{seed}")
-    try:
-        model = mllib.MLlibModel(RandomForestClassificationModel.load(path))
-    except Exception:
+
+    def fit(path: str) -> mllib.MLlibModel:
         model = mllib.RandomForest(n_trees=n_trees, seed=seed).fit(_train(spark, data_dir))
-        model.model.write().overwrite().save(path)
+        model.model.save(path)
+        return model
+
+    base = output_dir(spark, data_dir, "models", version, f"forest_{n_trees}_{seed}")
+    model = saved_once(spark, base, lambda path: mllib.MLlibModel(RandomForestClassificationModel.load(path)), fit)
     _FITTED[key] = model
     return model
 
@@ -55,8 +57,8 @@ def forest_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     conf = metrics.confusion(s, ["split"]).select("split", "precision", "recall")
     rep = rank.join(conf, "split").select("split", "n", "n_pos", "roc_auc", "average_precision",
                                           "precision", "recall")
-    out = output_dir(spark, data_dir, "forest_holdout_evaluation")
-    rep.write.mode("overwrite").parquet(out)
+    out = run_output_dir(spark, data_dir, "forest_holdout_evaluation")
+    rep.write.parquet(out)
     s.unpersist()
     return spark.read.parquet(out)
 
@@ -80,8 +82,8 @@ def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     model = forest_model(spark, data_dir)
     feats, _ = features.assemble(common.clean(spark, data_dir))
     s = model.transform(feats).select("txn_id", F.col("label").alias("isFraud"), "score", "prediction")
-    out = output_dir(spark, data_dir, "score_transactions")
-    s.write.mode("overwrite").parquet(out)
+    out = run_output_dir(spark, data_dir, "score_transactions")
+    s.write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -179,12 +181,14 @@ def isolation_model(spark: SparkSession, data_dir: str) -> IsolationForestModel:
     key = (id(spark.sparkContext._jsc), data_dir, version, "iforest")
     if key in _FITTED:
         return _FITTED[key]
-    path = output_dir(spark, data_dir, "models", version, "isolation_forest")
-    try:
-        model = IsolationForestModel.load(path, spark)
-    except Exception:
+
+    def fit(path: str) -> IsolationForestModel:
         model = IsolationForest(100, 256, 42).fit(_train(spark, data_dir))
         model.save(path, spark)
+        return model
+
+    base = output_dir(spark, data_dir, "models", version, "isolation_trees")
+    model = saved_once(spark, base, lambda path: IsolationForestModel.load(path, spark), fit)
     _FITTED[key] = model
     return model
 
@@ -196,8 +200,8 @@ def isolation_forest_flagging(spark: SparkSession, data_dir: str, contamination:
     s = model.transform(_train(spark, data_dir)).select("txn_id", F.col("label").alias("isFraud"),
                                                         "score").persist()
     flagged = anomaly.flag_above_quantile(s, "score", contamination)
-    out = output_dir(spark, data_dir, "isolation_forest_flagging")
-    flagged.select("txn_id", "isFraud", "score", "anomaly").write.mode("overwrite").parquet(out)
+    out = run_output_dir(spark, data_dir, "isolation_forest_flagging")
+    flagged.select("txn_id", "isFraud", "score", "anomaly").write.parquet(out)
     s.unpersist()
     return spark.read.parquet(out)
 

@@ -2,7 +2,7 @@
 
 Each job takes (spark, data_dir), reads the tables of data_dir and returns a
 DataFrame.  Jobs that publish tables write them under the session's shared
-folder (see session.output_dir) and replace them on rerun.
+folder, each run to a new one (see session.run_output_dir).
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from paysift.operators import cleaning, features, sampling
 from paysift.plans import common
 from paysift.plans.sql_clean import BALANCED_CTE, CLEAN_CTE, ENCODED_CTE
 from paysift.schema import SOURCE_COLUMNS
-from paysift.session import output_dir
+from paysift.session import run_output_dir
 from paysift.sources.csv_files import read_csv_folder, write_csv_folder
 from paysift.sources.tables import read_txn_log, read_txn_scores
 
@@ -24,13 +24,13 @@ from paysift.sources.tables import read_txn_log, read_txn_scores
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate and validate the log; write the clean table and the
     quarantine (txn_id, reason); return the clean table as written."""
-    out = output_dir(spark, data_dir, "clean_transactions")
+    out = run_output_dir(spark, data_dir, "clean_transactions")
     v = cleaning.validated(read_txn_log(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         v.where(F.col("reason").isNull()).select(*cleaning.CLEAN_COLUMNS) \
-            .write.mode("overwrite").parquet(f"{out}/clean")
+            .write.parquet(f"{out}/clean")
         v.where(F.col("reason").isNotNull()).select("txn_id", "reason") \
-            .write.mode("overwrite").parquet(f"{out}/quarantine")
+            .write.parquet(f"{out}/quarantine")
     finally:
         v.unpersist()
     return spark.read.parquet(f"{out}/clean")
@@ -99,8 +99,8 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """(txn_id, features, label) of clean transactions; rows with a null
     feature are written to a rejection table instead."""
     feats, rejected = features.assemble(common.clean(spark, data_dir))
-    out = output_dir(spark, data_dir, "assemble_features")
-    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
+    out = run_output_dir(spark, data_dir, "assemble_features")
+    rejected.write.parquet(f"{out}/rejected")
     return feats
 
 
@@ -155,9 +155,9 @@ CLASS_COUNTS_SQL = CLEAN_CTE + BALANCED_CTE + "SELECT isFraud, count(*) AS NB FR
 
 
 def balanced_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the encoded balanced subset as a headered CSV folder (replaced on
-    rerun) and return it read back with the extract schema."""
-    out = output_dir(spark, data_dir, "balanced_extract")
+    """Write the encoded balanced subset as a new headered CSV folder and
+    return it read back with the extract schema."""
+    out = run_output_dir(spark, data_dir, "balanced_extract")
     rows = common.encoded_balanced(spark, data_dir)
     write_csv_folder(rows, out)
     return read_csv_folder(spark, out)

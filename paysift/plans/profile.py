@@ -9,7 +9,7 @@ from paysift.operators import distributions, profile
 from paysift.plans import common
 from paysift.plans.sql_clean import CLEAN_CTE
 from paysift.schema import NUMERIC_COLUMNS, PROFILE_COLUMNS, SOURCE_COLUMNS
-from paysift.session import output_dir
+from paysift.session import run_output_dir
 from paysift.sources.tables import read_txn_log
 
 
@@ -95,8 +95,8 @@ def profile_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     report; written as a table and returned."""
     c = common.clean(spark, data_dir).select(*SOURCE_COLUMNS).persist()
     rep = profile.profile_report(c, spark, NUMERIC_COLUMNS, SOURCE_COLUMNS)
-    out = output_dir(spark, data_dir, "profile_transactions")
-    rep.coalesce(1).write.mode("overwrite").parquet(out)
+    out = run_output_dir(spark, data_dir, "profile_transactions")
+    rep.coalesce(1).write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -6,6 +6,9 @@ import hashlib
 import os
 import tempfile
 import threading
+import uuid
+from collections.abc import Callable
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +75,25 @@ def read_if_there(spark: SparkSession, path: str, schema) -> DataFrame | None:
         return None
 
 
+def run_output_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A new folder for the outputs of one run; those of earlier runs stay."""
+    return output_dir(spark, data_dir, *parts, f"run-{uuid.uuid4().hex}")
+
+
+def saved_once(spark: SparkSession, base: str, load: Callable[[str], Any], make: Callable[[str], Any]) -> Any:
+    """load(folder) of what an earlier run saved under base, or else make(folder),
+    which saves it.  A record naming the folder follows the save, so that a
+    half-written folder is never loaded."""
+    done = read_if_there(spark, f"{base}/ready", "folder string")
+    folders = [] if done is None else sorted(r[0] for r in done.collect())
+    if folders:
+        return load(f"{base}/{folders[0]}")
+    folder = uuid.uuid4().hex
+    made = make(f"{base}/{folder}")
+    spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("append").parquet(f"{base}/ready")
+    return made
+
+
 def data_version(spark: SparkSession, data_dir: str, table: str) -> str:
     """A short name for the present files of a table: their paths, sizes and times.
     What was derived from other files has another name."""

@@ -3,7 +3,7 @@ writing and reading CSV folders of the balanced extract."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,28 +12,40 @@ from paysift.schema import EXTRACT_SCHEMA, TRANSACTION_FIELDS
 SOURCE_CSV_SCHEMA = T.StructType(TRANSACTION_FIELDS)
 
 
-def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headered CSV of the eleven source columns, parsed with the fixed
-    schema (no inference); malformed values become null."""
-    return spark.read.schema(SOURCE_CSV_SCHEMA).option("header", True).option("mode", "PERMISSIVE").csv(path)
+# Quotes inside text are doubled, so any text reads back as written: quotes,
+# backslashes and line breaks too.  Null is an empty field and the empty string a
+# quoted one; readers need a null value that text doesn't have to tell them apart.
+_EXACT_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_NULL = "\0"
+
+
+def read_transactions(spark: SparkSession, path: str) -> DataFrame:
+    """Headered CSV of the eleven source columns, parsed with the fixed schema (no
+    inference; malformed values become null), with `row_id`: the record's
+    position in the whole extract from 0, its files in the order of their names.
+
+    A record may span lines, so one task reads a whole file, in order; only the
+    row count of each file is needed to number the rows of all.
+    """
+    rows = (spark.read.schema(SOURCE_CSV_SCHEMA).options(**_EXACT_TEXT, nullValue=_NULL, multiLine=True, mode="PERMISSIVE").csv(path)
+            .select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_at")))
+    files = rows.groupBy("_file").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))  # a row for each file
+    starts = files.select("_file", (F.coalesce(before, F.lit(0)) - F.col("_first")).alias("_shift"))
+    return rows.join(starts, "_file").select((F.col("_at") + F.col("_shift")).alias("row_id"), *SOURCE_CSV_SCHEMA.names)
 
 
 def ingest_transactions_csv(spark: SparkSession, path: str, out: str) -> DataFrame:
-    """Read a transaction CSV, give every row a txn_id once and store the
-    table, so later jobs see the same ids whatever their partitioning.
+    """Read a transaction CSV with the row numbers as txn_id and store the table.
     Returns the stored table."""
-    df = read_transactions_csv(spark, path).withColumn("txn_id", F.monotonically_increasing_id())
-    df.select("txn_id", *SOURCE_CSV_SCHEMA.names).write.mode("errorifexists").parquet(out)
+    read_transactions(spark, path).withColumnRenamed("row_id", "txn_id").write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
 def write_csv_folder(df: DataFrame, path: str) -> None:
-    """Headered CSV, one header per file, replacing the folder's contents.
-    Text keeps its surrounding spaces; null is an empty field and the empty
-    string a quoted one, so both read back as written."""
-    (df.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
-       .option("ignoreTrailingWhiteSpace", False).csv(path))
+    """Headered CSV in a new folder, one header per file; text reads back as written."""
+    df.write.options(**_EXACT_TEXT).csv(path)
 
 
 def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType = EXTRACT_SCHEMA) -> DataFrame:
-    return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(schema).options(**_EXACT_TEXT, nullValue=_NULL, multiLine=True, mode="FAILFAST").csv(path)

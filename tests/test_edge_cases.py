@@ -203,3 +203,16 @@ def test_transaction_csv_round_trip(spark, root):
     assert stored.select("txn_id").distinct().count() == src.count()
     assert sorted(map(tuple, stored.select(*SOURCE_COLUMNS).collect()), key=repr) == \
         sorted(map(tuple, src.collect()), key=repr)
+
+
+def test_csv_keeps_text_and_order(spark, tmp_path):
+    from paysift.schema import TRANSACTION_FIELDS
+    from paysift.sources.csv_files import read_transactions, write_csv_folder
+    from pyspark.sql import types as T
+    # Made-up account names that CSV could damage.
+    names = ['C1', '', None, ' c 2 ', 'a,b', 'say "hi"', 'back\\slash', 'end\\', '"', '\\"', 'two\nlines', 'cr\r\nlf', '\uff23\uff11', "'", '#x', 'C1']
+    rows = [(i, "TRANSFER", i / 3, n, 0.1, 1e300, n, 5e-324, None, 1, 0) for i, n in enumerate(names * 3)]
+    df = spark.createDataFrame(rows, T.StructType(TRANSACTION_FIELDS)).repartitionByRange(5, "step").sortWithinPartitions("step")
+    write_csv_folder(df, f"{tmp_path}/extract")
+    got = sorted(map(tuple, read_transactions(spark, f"{tmp_path}/extract").collect()))
+    assert got == [(i, *r) for i, r in enumerate(rows)]

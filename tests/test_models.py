@@ -238,3 +238,20 @@ def test_neighbours_beside_a_very_long_number(spark):
         nearest.setdefault(r["qid"], []).append(r["rid"])
     assert nearest[1] == [1000, 999, 1001, 998, 1002]
     assert nearest[2] == [9001, 1, 2, 3, 4]
+
+
+def test_approximate_neighbours_of_small_cells(spark):
+    """Most true neighbours are found, cells stay small beside one huge value, and
+    equal rows are split among tasks."""
+    from paysift.operators.models.neighbors import ApproxKNeighbors, nearest_neighbours
+    rng = np.random.default_rng(2)
+    x = rng.uniform(0, 1e9, (3000, 3))
+    x[0, 0] = 1e249
+    x[:300] = np.where(np.arange(300)[:, None] == 0, x[0], x[1])
+    df = spark.createDataFrame([(i, r.tolist(), i % 2) for i, r in enumerate(x)], "txn_id long, features array<double>, label int").persist()
+    model = ApproxKNeighbors(cell_rows=200, block_rows=100).fit(df)
+    assert model.cells(model.reference).groupBy("tbl", "cell").count().agg(F.max("count")).first()[0] <= 299 + 400
+    q = df.where("txn_id % 10 = 0").select(F.col("txn_id").alias("qid"), F.col("features").alias("features"))
+    found = {(r["qid"], r["rid"]) for r in model.neighbours(q).collect()}
+    true = {(r["qid"], r["rid"]) for r in nearest_neighbours(q, model.reference).collect()}
+    assert len(found) == len(true) and len(found & true) >= 0.95 * len(true)

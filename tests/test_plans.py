@@ -13,10 +13,10 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_dedupe_is_one_shuffle_with_map_side_combine(spark, root):
+def test_dedupe_is_one_shuffle_and_one_sort(spark, root):
     p = plan(cleaning.clean_rows(read_txn_log(spark, f"{root}/sf0.001")))
     assert p.count("Exchange hashpartitioning(txn_id") == 1
-    assert "partial_min_by" in p
+    assert p.split("Initial Plan")[0].count(" Sort ") == 1
 
 
 def test_latest_scores_combine_before_shuffle(spark, root):

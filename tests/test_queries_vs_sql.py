@@ -4,11 +4,14 @@ copy with nulls, repeated rows and repeated keys."""
 import pytest
 
 from conftest import duck, same_rows
-from paysift.plans import classifiers, evaluation, prepare, profile, sql_models
+from paysift.plans import accounts, classifiers, evaluation, prepare, profile, sql_models
 from paysift.streaming import jobs as streams
 from paysift.streaming import sql as stream_sql
 
 CASES = {
+    "account_activity_features": (accounts.account_activity_features, accounts.ACCOUNT_ACTIVITY_FEATURES_SQL),
+    "balance_reconciliation": (accounts.balance_reconciliation, accounts.BALANCE_RECONCILIATION_SQL),
+    "confusion_by_type": (evaluation.confusion_by_type, evaluation.CONFUSION_BY_TYPE_SQL),
     "clean_transactions": (prepare.clean_transactions, prepare.CLEAN_TRANSACTIONS_SQL),
     "quarantine_summary": (prepare.quarantine_summary, prepare.QUARANTINE_SUMMARY_SQL),
     "encode_type": (prepare.encode_type, prepare.ENCODE_TYPE_SQL),
