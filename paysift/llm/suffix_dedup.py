@@ -35,15 +35,20 @@ def _sort(first: np.ndarray, second: np.ndarray, places: np.ndarray, bits: int)
     place share one if they fit.
     """
     if 3 * bits <= 64:
-        shift = np.uint64(bits)
-        packed = np.sort((first.astype(np.uint64) << shift | second.astype(np.uint64)) << shift | places.astype(np.uint64))
-        places, keys = (packed & np.uint64((1 << bits) - 1)).astype(np.int64), packed >> shift
-        new = keys[1:] != keys[:-1]
-    else:
-        order = np.lexsort((places, second, first))
-        first, second, places = first[order], second[order], places[order]
-        new = (first[1:] != first[:-1]) | (second[1:] != second[:-1])
-    return places, np.concatenate([[True], new])
+        return _sort_packed(first.astype(np.uint64) << np.uint64(bits) | second.astype(np.uint64), places, bits)
+    order = np.lexsort((places, second, first))
+    first, second, places = first[order], second[order], places[order]
+    return places, np.concatenate([[True], (first[1:] != first[:-1]) | (second[1:] != second[:-1])])
+
+
+def _sort_packed(keys: np.ndarray, places: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """As _sort, for a key that leaves `bits` bits for the place."""
+    packed = keys << np.uint64(bits)
+    packed |= places.astype(np.uint64)
+    packed.sort()
+    places = (packed & np.uint64((1 << bits) - 1)).astype(np.int64)
+    packed >>= np.uint64(bits)
+    return places, np.concatenate([[True], packed[1:] != packed[:-1]])
 
 
 def suffix_array(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -54,21 +59,25 @@ def suffix_array(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     are still equal, by the rank of what follows.
     """
     n = len(data)
+    if not n:
+        return np.zeros(0, np.int64)
     bits = max(18, (n + 1).bit_length())
-    left = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(n)
-    code = data.astype(np.int64) + 1
-    halves = np.zeros((2, n), np.int64)
-    for j in range(4):
-        halves[j // 2] *= 512
-        if j < n:
-            halves[j // 2, :n - j] += np.where(left[:n - j] > j, code[j:], 0)
-    order, new = _sort(halves[0], halves[1], np.arange(n), bits)
-    rank, depth, places = np.empty(n, np.int64), 4, np.arange(n)
-    at = order
+    left = (np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(n)).astype(np.int32 if bits < 32 else np.int64)
+    # First by as many bytes as fit into one number, numbering only those that occur.
+    used = np.bincount(data, minlength=256) > 0
+    base, depth = max(2, int(used.sum()) + 1), 1
+    while base ** (depth + 1) <= 1 << 64 - bits:
+        depth += 1
+    code, keys = np.cumsum(used).astype(np.uint64)[data], np.zeros(n, np.uint64)
+    for j in range(depth):
+        keys *= np.uint64(base)
+        keys[:max(n - j, 0)] += code[j:] * (left[:max(n - j, 0)] > j)
+    order, new = _sort_packed(keys, np.arange(n), bits)
+    rank, places, at = np.empty(n, left.dtype), np.arange(n), order
     while True:
         starts = np.flatnonzero(new)
         size = np.diff(np.append(starts, len(at)))
-        rank[at] = np.repeat(places[starts], size)
+        rank[at] = np.repeat(places[starts].astype(rank.dtype), size)
         more = np.logical_or.reduceat(left[at] > depth, starts) if len(at) else np.zeros(0, bool)
         open_ = np.repeat((size > 1) & more, size)
         places, at = places[open_], at[open_]

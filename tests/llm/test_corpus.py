@@ -266,3 +266,12 @@ def test_packing_keeps_its_limits(spark, docs, empty):
     assert packing.pack(sized, "n", "source", "doc_id").count() > 0
     assert packing.pack(empty.withColumn("n", F.lit(1)), "n", "source", "doc_id").count() == 0
     assert packing.best_fit([60, 50, 40, 40], [0, 0, 1, 1], [-1, 0, 0, -1], 100, 4) == [0, 1, 0, 1]
+
+
+@pytest.mark.parametrize("n,letters", [(0, 2), (1, 1), (5, 1), (300, 2), (300, 256), (1000, 3)])
+def test_suffix_array_matches_sorted_suffixes(n, letters):
+    rng = np.random.default_rng(n + letters)
+    data = rng.integers(0, letters, n).astype(np.uint8)
+    ends = np.unique(np.append(rng.integers(0, n + 1, 4), n))
+    suffixes = [bytes(data[i:ends[np.searchsorted(ends, i, "right")]]) for i in range(n)]
+    assert suffix_dedup.suffix_array(data, ends).tolist() == sorted(range(n), key=lambda i: (suffixes[i], i))
