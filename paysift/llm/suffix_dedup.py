@@ -255,7 +255,7 @@ def _keep_shared(table: pa.Table) -> pa.Table:
 def _cut_segments(bits: int, segment_bits: int):
     """The text around a shard's shared anchors, by anchor.
 
-    Of equal segments of a shard only the one of the smallest doc_id leaves it;
+    Of equal segments of a shard only those of the smallest doc_id leave it;
     in the others every passage is known to be repeated.
     """
     def run(table: pa.Table, shared: pa.Table) -> pa.Table:
@@ -286,7 +286,8 @@ def _cut_segments(bits: int, segment_bits: int):
         first = np.ones(len(order), bool)
         first[1:] = (exact[order[1:]] != exact[order[:-1]]) | (h[order[1:]] != h[order[:-1]])
         lead = order[np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
-        again = order[owner[order] > owner[lead]]
+        later = owner[order] > owner[lead]
+        again, sent = order[later], order[~later]
         out = {k: [] for k in _SEGMENTS.names}
 
         def add(bucket: int, text: bytes, chosen: np.ndarray) -> None:
@@ -295,7 +296,6 @@ def _cut_segments(bits: int, segment_bits: int):
 
         if len(again):
             add(shard % (1 << segment_bits), b"", again)
-        sent = order[first]
         flat = np.repeat(low[sent] - np.cumsum(size[sent]) + size[sent], size[sent]) + np.arange(int(size[sent].sum()))
         text, ends = data[flat], np.concatenate([[0], np.cumsum(size[sent])])
         for b, i, j in _by_bucket(h[sent], segment_bits):

@@ -97,8 +97,9 @@ def test_components_of_a_long_chain(spark):
     assert {r["node"]: r["label"] for r in components.connected(links).collect()} == {i: 0 for i in range(41)} | {100: 100, 101: 100}
 
 
-def test_repeated_passages_match_brute_force(docs, empty):
-    rows = sorted(((float("inf") if r[0] is None else r[0], (r[1] or "").encode()) for r in documents()), key=lambda r: r[0])
+def without_repeats(documents):
+    """(doc_id, n_bytes, n_removed, n_spans, kept_sha256) by brute force."""
+    rows = sorted(((float("inf") if r[0] is None else r[0], (r[1] or "").encode()) for r in documents), key=lambda r: r[0])
     first = {}
     for i, b in rows:
         for at in range(len(b) - 49):
@@ -111,6 +112,11 @@ def test_repeated_passages_match_brute_force(docs, empty):
                 gone[at:at + 50] = True
         spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
         want.append((None if i == float("inf") else i, len(b), int(gone.sum()), spans, hashlib.sha256(np.frombuffer(b, np.uint8)[~gone].tobytes()).hexdigest()))
+    return want
+
+
+def test_repeated_passages_match_brute_force(docs, empty):
+    want = without_repeats(documents())
     got = suffix_dedup.remove_repeats(docs)
     assert set(docs.columns) <= set(got.columns)
     key = lambda r: (r[0] is None, r[0] or 0)
@@ -118,6 +124,14 @@ def test_repeated_passages_match_brute_force(docs, empty):
     assert suffix_dedup.remove_repeats(empty).count() == 0
 
 
+def test_passages_repeated_inside_documents_of_several_shards(spark, monkeypatch):
+    passages = [prose(i, 30) for i in range(4)]
+    rows = [(i, " ".join(f"{passages[(i + j) % 4]} {prose(1000 + 9 * i + j, 5)}" for j in (0, 0, 1, 0))) for i in range(40)]
+    monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 4000)
+    got = suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), keep_text=False)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(without_repeats(rows))
+
+
 @pytest.mark.parametrize("block", [1 << 20, 150])
 def test_first_owners(block):
     rng = np.random.default_rng(1)
