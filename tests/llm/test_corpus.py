@@ -11,6 +11,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,8 +58,6 @@ def shingles(text):
 
 
 def test_shingle_sets_are_exact():
-    import pyarrow as pa
-
     texts = [r[1] for r in documents()]
     found = list(bytetext.shingle_sets(*bytetext.utf8(pa.array(texts))))
     assert [len(s) for s in found] == [len(shingles(t)) for t in texts]
@@ -182,6 +181,18 @@ def test_embedding_links_match_brute_force(spark):
     assert nn_descent.link_similar(spark.createDataFrame([], "vec_id long, embedding array<float>"))[0].count() == 0
 
 
+def test_tight_groups_of_embeddings_are_linked_to_each_other(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(40, 64)) * 0.005
+    x[:, 0] += 1
+    x[:20, 1] += 0.17
+    x[20:, 1] -= 0.17
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    assert (unit @ unit.T).min() >= 0.9
+    got, _ = nn_descent.link_similar(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"))
+    assert {(r["component_id"], r["n_links"]) for r in got.collect()} == {(0, 39)}
+
+
 def test_language_of_held_out_texts(spark, docs, empty):
     def text(lang, seed):
         rng = random.Random(seed)
