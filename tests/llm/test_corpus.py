@@ -12,6 +12,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -193,6 +194,21 @@ def test_tight_groups_of_embeddings_are_linked_to_each_other(spark):
     assert {(r["component_id"], r["n_links"]) for r in got.collect()} == {(0, 39)}
 
 
+def test_lone_pairs_of_embeddings_are_found(spark, tmp_path, monkeypatch):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(20_000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    aside = x[400:800] - (x[400:800] * x[:400]).sum(1)[:, None] * x[:400]
+    x[400:800] = 0.901 * x[:400] + (1 - 0.901 ** 2) ** 0.5 * aside / np.linalg.norm(aside, axis=1)[:, None]
+    pq.write_table(pa.table({"vec_id": np.arange(len(x)), "embedding": pa.array(list(x))}), tmp_path / "vectors.parquet")
+    vectors = spark.read.parquet(str(tmp_path / "vectors.parquet"))
+    got, chance = nn_descent.link_similar(vectors)
+    assert chance == 1 and sorted(r["vec_id"] - r["component_id"] for r in got.where("not kept").collect()) == [400] * 400
+    monkeypatch.setattr(nn_descent, "ALL_PAIRS", 0)
+    monkeypatch.setattr(nn_descent, "LEAF", 512)
+    assert nn_descent.link_similar(vectors)[0].where("vec_id - component_id = 400").count() >= 390
+
+
 def test_language_of_held_out_texts(spark, docs, empty):
     def text(lang, seed):
         rng = random.Random(seed)
