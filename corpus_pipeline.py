@@ -17,9 +17,12 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a language: those with no text or no letter."""
+    """Drop documents without a language: those with no text or no letter.
+
+    Texts with a letter stay, also where no document is labelled to learn from.
+    """
     named = langid.identify(docs, langid.fit(docs))
-    return named.where(F.col("lang_pred") != langid.UNKNOWN).select(COLUMNS)
+    return named.where((F.col("lang_pred") != langid.UNKNOWN) | F.col("text").rlike("\\p{L}")).select(COLUMNS)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from paysift.llm import (bytetext, components, fingerprints, langid, mixing, ngram_join, nn_descent, packing, suffix_dedup, token_counts,
                          toxicity, warc)
 
@@ -225,6 +226,12 @@ def test_language_of_held_out_texts(spark, docs, empty):
     assert {r["lang_pred"] for r in langid.identify(docs, langid.fit(empty)).collect()} == {"und"}
 
 
+def test_unlabelled_documents_with_a_letter_stay(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_identified(spark, unlabelled, "").collect()
+    assert sorted(r["text"] for r in kept) == sorted(t for _, t, *_ in documents() if any(c.isalpha() for c in t or ""))
+
+
 def test_toxicity_of_held_out_texts(spark, empty):
     rows = [(i, prose(i, 60) + (" grubnak " if i % 3 == 0 else " ") + prose(i + 999, 20), "en") for i in range(600)]
     docs = spark.createDataFrame([*rows, (1000, None, None), (1001, "", None)], "doc_id long, text string, lang string")
