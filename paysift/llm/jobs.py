@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.llm import fingerprints, langid, mixing, ngram_join, nn_descent, packing, suffix_dedup, token_counts, toxicity, warc
+from paysift.llm import alignment, fingerprints, langid, mixing, ngram_join, nn_descent, packing, suffix_dedup, token_counts, token_files, toxicity, warc
 from paysift.session import table_path
 
 
@@ -78,3 +78,16 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and components of all embeddings of cosine 0.9 or more."""
     return nn_descent.link_similar(_table(spark, data_dir, "embeddings"))[0]
+
+
+def store_token_ids(spark: SparkSession, data_dir: str, end_id: int = 2) -> DataFrame:
+    """Where each document's token ids lie in the corpus' token files, as read from these."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_files.read_documents(token_files.write_token_files(_table(spark, data_dir, "documents"), tokenizer, end_id))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align(_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    return alignment.with_agreement(*aligned)
