@@ -3,11 +3,12 @@ writing and reading CSV folders of the balanced extract."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paysift.schema import EXTRACT_SCHEMA, TRANSACTION_FIELDS
+from paysift.sources.csv_records import read_records
 
 SOURCE_CSV_SCHEMA = T.StructType(TRANSACTION_FIELDS)
 
@@ -24,15 +25,13 @@ def read_transactions(spark: SparkSession, path: str) -> DataFrame:
     inference; malformed values become null), with `row_id`: the record's
     position in the whole extract from 0, its files in the order of their names.
 
-    A record may span lines, so one task reads a whole file, in order; only the
-    row count of each file is needed to number the rows of all.
+    Quotes open a field only at its start and are doubled inside it; a record may
+    span lines.  Tasks read byte ranges, so one large file is read by many.
     """
-    rows = (spark.read.schema(SOURCE_CSV_SCHEMA).options(**_EXACT_TEXT, nullValue=_NULL, multiLine=True, mode="PERMISSIVE").csv(path)
-            .select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_at")))
-    files = rows.groupBy("_file").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))  # a row for each file
-    starts = files.select("_file", (F.coalesce(before, F.lit(0)) - F.col("_first")).alias("_shift"))
-    return rows.join(starts, "_file").select((F.col("_at") + F.col("_shift")).alias("row_id"), *SOURCE_CSV_SCHEMA.names)
+    options = {k: str(v).lower() if isinstance(v, bool) else v for k, v in _EXACT_TEXT.items() if k != "header"}
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SOURCE_CSV_SCHEMA)
+    parsed = F.from_csv("record", schema, options | {"nullValue": _NULL, "multiLine": "true", "mode": "PERMISSIVE"})
+    return read_records(spark, path).select("row_id", parsed.alias("row")).select("row_id", "row.*")
 
 
 def ingest_transactions_csv(spark: SparkSession, path: str, out: str) -> DataFrame:
