@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from paysift.operators.models import bayes, kernel, mllib, moments, neighbors, online, randomized
+from paysift.operators.models import bayes, boosting, extra_trees, kernel, mllib, moments, neighbors, online
 from paysift.operators.models.base import Classifier
 
 
@@ -25,9 +25,9 @@ def classifier_factories() -> dict[str, Callable[[], Classifier]]:
         "sgd_classifier": online.SGDHinge,
         "perceptron": online.Perceptron,
         "knn": neighbors.KNeighbors,
-        "extra_trees": randomized.ExtraTrees,
-        "extra_tree": randomized.ExtraTree,
-        "adaboost": randomized.AdaBoostStumps,
+        "extra_trees": extra_trees.ExtraTrees,
+        "extra_tree": extra_trees.ExtraTree,
+        "adaboost": boosting.AdaBoostStumps,
         "gaussian_process": kernel.GaussianProcess,
         "rbf_svc": kernel.RBFSVC,
         "nu_svc": kernel.NuSVC,

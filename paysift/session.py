@@ -80,6 +80,14 @@ def run_output_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return output_dir(spark, data_dir, *parts, f"run-{uuid.uuid4().hex}")
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """df stored in a new folder under the shared one and read back, without its
+    lineage and what the optimizer inferred from it."""
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def saved_once(spark: SparkSession, base: str, load: Callable[[str], Any], make: Callable[[str], Any]) -> Any:
     """load(folder) of what an earlier run saved under base, or else make(folder),
     which saves it.  A record naming the folder follows the save, so that a
