@@ -25,6 +25,7 @@ MAX_WORDS = 50_000
 MIN_COUNT = 3
 LENGTHS = (4, 3, 2, 1)
 _SLOT_BITS = 18
+_GRAM_BYTES = 1 << 19  # bytes of words whose n-grams are held at a time
 
 
 def _grams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[dict[int, np.ndarray], np.ndarray]:
@@ -44,6 +45,16 @@ def _grams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[dict
     return out, word
 
 
+def _slices(sizes: np.ndarray) -> Iterator[slice]:
+    """Words of these sizes in runs of about _GRAM_BYTES, so that the memory for
+    their n-grams does not depend on the length of a text."""
+    at, ends = 0, np.cumsum(sizes)
+    while at < len(sizes):
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + _GRAM_BYTES)))
+        yield slice(at, to)
+        at = to
+
+
 @dataclass
 class Table:
     """Log frequencies by hash, found through one slot for each hash prefix."""
@@ -81,8 +92,9 @@ class Model:
         if len(starts):
             slots, known = self.words.find(bytetext.word_hashes(data, starts, ends))
             each = np.where(known[:, None], self.words.scores[slots], 0)
-            new = np.flatnonzero(~known)
-            if len(new):
+            unseen = np.flatnonzero(~known)
+            for part in _slices((ends - starts)[unseen]):
+                new = unseen[part]
                 hashes, word = _grams(data, starts[new], ends[new])
                 open_, points = np.ones(len(word), bool), np.zeros((len(word), len(self.languages)), np.float32)
                 for n in LENGTHS:
@@ -122,14 +134,16 @@ def _count(languages: list[str]):
             starts, ends, first = bytetext.words(data, offsets, bytetext.LETTER)
             langs = np.array([languages.index(x) for x in batch.column("lang").to_pylist()])
             of_word = np.repeat(langs, np.diff(first))
-            grams, word = _grams(data, starts, ends)
-            for kind, (hashes, lang) in {0: (bytetext.word_hashes(data, starts, ends), of_word), **{n: (grams[n], of_word[word]) for n in LENGTHS}}.items():
-                for j in np.unique(lang).tolist():
-                    keys, n = np.unique(hashes[lang == j], return_counts=True)
-                    keys, n = keys[keys != 0], n[keys != 0]
-                    yield pa.RecordBatch.from_pydict({
-                        "kind": pa.array(np.full(len(keys), kind, np.int32)), "lang": pa.array(np.full(len(keys), j, np.int32)),
-                        "key": pa.array(keys.view(np.int64)), "n": pa.array(n)})
+            for part in _slices(ends - starts):
+                grams, word = _grams(data, starts[part], ends[part])
+                of = of_word[part]
+                for kind, (hashes, lang) in {0: (bytetext.word_hashes(data, starts[part], ends[part]), of), **{n: (grams[n], of[word]) for n in LENGTHS}}.items():
+                    for j in np.unique(lang).tolist():
+                        keys, n = np.unique(hashes[lang == j], return_counts=True)
+                        keys, n = keys[keys != 0], n[keys != 0]
+                        yield pa.RecordBatch.from_pydict({
+                            "kind": pa.array(np.full(len(keys), kind, np.int32)), "lang": pa.array(np.full(len(keys), j, np.int32)),
+                            "key": pa.array(keys.view(np.int64)), "n": pa.array(n)})
     return run
 
 

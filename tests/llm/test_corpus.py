@@ -323,3 +323,15 @@ def test_suffix_array_matches_sorted_suffixes(n, letters):
     ends = np.unique(np.append(rng.integers(0, n + 1, 4), n))
     suffixes = [bytes(data[i:ends[np.searchsorted(ends, i, "right")]]) for i in range(n)]
     assert suffix_dedup.suffix_array(data, ends).tolist() == sorted(range(n), key=lambda i: (suffixes[i], i))
+
+
+def test_language_of_long_texts_is_scored_in_slices(spark, monkeypatch):
+    words = {lang: prose(seed, 3000) for lang, seed in (("aa", 40), ("bb", 41))}
+    table = spark.createDataFrame([(i, text, lang) for i, (lang, text) in enumerate(list(words.items()) * 4)], "doc_id long, text string, lang string")
+    unseen = pa.array([words["aa"][::-1] + " " + words["bb"], None, "", "x" * 9000])
+    whole = langid.fit(table).predict(unseen)
+    monkeypatch.setattr(langid, "_GRAM_BYTES", 100)
+    names, scores = langid.fit(table).predict(unseen)  # counted whole by the workers, scored in slices here
+    assert names == whole[0] and np.allclose(scores, whole[1])
+    sizes = np.array([5, 200, 1, 1, 99, 3])
+    assert [s.indices(6)[:2] for s in langid._slices(sizes)] == [(0, 1), (1, 2), (2, 4), (4, 5), (5, 6)]
