@@ -1,17 +1,27 @@
-"""Boosted stumps (real AdaBoost, SAMME.R): features are binned once at
-training-set quantiles; each round is one weighted aggregate per
-(feature, bin) with weights exp(-y D(x)) computed from the stumps so far.
+"""Boosted trees on binned features: real AdaBoost (SAMME.R) of stumps, and
+gradient boosting of log loss.
+
+Features are binned once at training-set quantiles.  Each level of a tree is one
+aggregate per (node, feature, bin), so the driver sees histograms of a fixed size.
+Rows carry the sum of the trees so far; it is stored anew every STORED_ROUNDS
+trees, so a tree costs the same whatever its number.
 """
 
 from __future__ import annotations
 
 import math
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.operators.models.base import Classifier, FittedModel, n_features, sigmoid
+from paysift.session import written
+
+STORED_ROUNDS = 10
+MAX_BINS = 256
 
 
 def _gini(n0, n1):
@@ -19,6 +29,21 @@ def _gini(n0, n1):
     return 0.0 if n == 0 else 1.0 - (n0 / n) ** 2 - (n1 / n) ** 2
 
 
+def binned(df: DataFrame, n_bins: int) -> tuple[list[list[float]], DataFrame]:
+    """Upper edges of up to n_bins quantile bins of each feature, and the rows with
+    their label and, in _b, the bin of each feature."""
+    d, x = n_features(df), F.col("features")
+    probs = [i / n_bins for i in range(1, n_bins)]
+    q = df.agg(*[F.percentile_approx(x[j], probs, 10_000).alias(f"q{j}") for j in range(d)],
+               *[F.max(x[j]).alias(f"m{j}") for j in range(d)]).first()
+    edges = [sorted(set(q[f"q{j}"]) | {q[f"m{j}"]}) for j in range(d)]
+
+    def below(v):
+        return lambda e: e < v
+    bins = F.array(*[F.size(F.filter(F.array(*[F.lit(float(e)) for e in edges[j]]), below(x[j]))) for j in range(d)])
+    return edges, df.select("label", bins.alias("_b"))
+
+
 class StumpModel(FittedModel):
     def __init__(self, edges, stumps, n_rounds):
         self.edges, self.stumps, self.n_rounds = edges, stumps, n_rounds
@@ -43,22 +68,15 @@ class AdaBoostStumps(Classifier):
         self.n_rounds, self.n_bins = n_rounds, n_bins
 
     def fit(self, df: DataFrame) -> StumpModel:
-        d = n_features(df)
-        x = F.col("features")
-        probs = [i / self.n_bins for i in range(1, self.n_bins)]
-        q = df.agg(*[F.percentile_approx(x[j], probs, 10_000).alias(f"q{j}") for j in range(d)],
-                   *[F.max(x[j]).alias(f"m{j}") for j in range(d)]).first()
-        edges = [sorted(set(q[f"q{j}"]) | {q[f"m{j}"]}) for j in range(d)]
-        def below(v):
-            return lambda e: e < v
-        bins = F.array(*[F.size(F.filter(F.array(*[F.lit(float(e)) for e in edges[j]]), below(x[j])))
-                         for j in range(d)])
-        data = df.select(F.when(F.col("label") == 1, 1.0).otherwise(-1.0).alias("_y"),
-                         bins.alias("_b")).persist()
+        edges, data = binned(df, self.n_bins)
+        data = written(data.select(F.when(F.col("label") == 1, 1.0).otherwise(-1.0).alias("_y"), "_b", F.lit(0.0).alias("_d")), "margins")
         eps = np.finfo(float).eps
         stumps = []
-        decision = F.lit(0.0)
+        decision = F.col("_d")
         for _ in range(self.n_rounds):
+            if len(stumps) % STORED_ROUNDS == 0 and stumps:
+                data = written(data.select("_y", "_b", decision.alias("_d")), "margins")
+                decision = F.col("_d")
             w = F.exp(F.least(-F.col("_y") * decision, F.lit(700.0)))
             rows = (data.select("_y", w.alias("_w"), F.posexplode("_b").alias("f", "bin"))
                     .groupBy("f", "bin")
@@ -95,5 +113,102 @@ class AdaBoostStumps(Classifier):
                 break
             xb = F.col("_b")[stump[0]]
             decision = decision + F.when(xb <= F.lit(stump[1]), F.lit(stump[2])).otherwise(F.lit(stump[3]))
-        data.unpersist()
         return StumpModel(edges, stumps, len(stumps))
+
+
+class Tree:
+    """A regression tree: splits (feature, bin) and values of leaves, by the path
+    from the root ("0" for bins up to that of the split, "1" for the others)."""
+
+    def __init__(self):
+        self.splits: dict[str, tuple[int, int]] = {}
+        self.values: dict[str, float] = {}
+
+    def choose(self, at, leaf, path: str = "") -> Column:
+        """What `leaf` gives for the leaf that a row reaches; at(feature, bin) says
+        whether the row goes to the left."""
+        if path not in self.splits:
+            return leaf(path)
+        return F.when(at(*self.splits[path]), self.choose(at, leaf, path + "0")).otherwise(self.choose(at, leaf, path + "1"))
+
+    def value(self, at) -> Column:
+        return self.choose(at, lambda path: F.lit(float(self.values[path])))
+
+
+def _in_bins(feature: int, bin_: int) -> Column:
+    return F.col("_b")[feature] <= bin_
+
+
+def best_split(histogram: dict[int, dict[int, tuple]]) -> tuple | None:
+    """The split of a node that leaves the least squared error of the gradients:
+    (gain, feature, bin, left, right), from sums (rows, gradient, curvature) by
+    feature and bin; None if no split parts the rows or gains anything."""
+    best = None
+    for f, bins in sorted(histogram.items()):
+        ordered = sorted(bins.items())
+        sums = np.cumsum([v for _, v in ordered], axis=0)
+        for (b, _), left in zip(ordered[:-1], sums):
+            right = sums[-1] - left
+            gain = left[1] ** 2 / left[0] + right[1] ** 2 / right[0] - sums[-1][1] ** 2 / sums[-1][0]
+            if gain > 1e-12 and (best is None or gain > best[0] * (1 + 1e-9)):
+                best = float(gain), f, b, tuple(left.tolist()), tuple(right.tolist())
+    return best
+
+
+class BoostedModel(FittedModel):
+    def __init__(self, edges: list[list[float]], start: float, trees: list[Tree]):
+        self.edges, self.start, self.trees = edges, start, trees
+
+    def score_column(self, x: Column) -> Column:
+        def at(feature: int, bin_: int) -> Column:
+            return x[feature] <= F.lit(float(self.edges[feature][bin_]))
+        return sigmoid(reduce(Column.__add__, [t.value(at) for t in self.trees], F.lit(float(self.start))))
+
+
+class GradientBoosting(Classifier):
+    """n_trees regression trees fitted in turn to the gradients of the log loss,
+    starting from the log-odds of the training rows.  The value of a leaf is one
+    Newton step, times `rate`."""
+    name = "gradient_boosting"
+
+    def __init__(self, n_trees: int = 100, depth: int = 3, rate: float = 0.1, n_bins: int = MAX_BINS):
+        self.n_trees, self.depth, self.rate, self.n_bins = n_trees, depth, rate, n_bins
+
+    def fit(self, df: DataFrame) -> BoostedModel:
+        edges, data = binned(df, self.n_bins)
+        n, ones = df.agg(F.count("*"), F.sum("label")).first()
+        if ones in (0, n):
+            raise ValueError("boosting needs both classes in the training rows")
+        start, trees = math.log(ones / (n - ones)), []
+        data = written(data.withColumn("_m", F.lit(start)), "margins")
+        for i in range(self.n_trees):
+            if i and i % STORED_ROUNDS == 0:
+                data = written(data.withColumn("_m", self._margin(trees[-STORED_ROUNDS:])), "margins")
+            trees.append(self._tree(data.withColumn("_p", sigmoid(self._margin(trees[i - i % STORED_ROUNDS:])))))
+        return BoostedModel(edges, start, trees)
+
+    @staticmethod
+    def _margin(trees: list[Tree]) -> Column:
+        return reduce(Column.__add__, [t.value(_in_bins) for t in trees], F.col("_m"))
+
+    def _tree(self, data: DataFrame) -> Tree:
+        """The next tree, from rows with the probability _p of class 1 so far."""
+        tree, sums, open_ = Tree(), {}, [""]
+        for _ in range(self.depth):
+            here = F.lit("") if not tree.splits else tree.choose(_in_bins, lambda path: F.lit(path if path in open_ else None))
+            rows = (data.select(here.alias("node"), (F.col("label") - F.col("_p")).alias("g"), (F.col("_p") * (1 - F.col("_p"))).alias("h"), F.posexplode("_b").alias("f", "bin"))
+                    .where("node is not null").groupBy("node", "f", "bin").agg(F.count("*").alias("n"), F.sum("g").alias("g"), F.sum("h").alias("h")).collect())
+            histograms: dict[str, dict[int, dict[int, tuple]]] = {}
+            for r in rows:
+                histograms.setdefault(r["node"], {}).setdefault(r["f"], {})[r["bin"]] = (r["n"], r["g"], r["h"])
+            open_ = []
+            for path, histogram in sorted(histograms.items()):
+                sums.setdefault(path, np.sum(list(histogram[0].values()), axis=0))
+                if best := best_split(histogram):
+                    _, f, b, sums[path + "0"], sums[path + "1"] = best
+                    tree.splits[path] = f, b
+                    open_ += [path + "0", path + "1"]
+            if not open_:
+                break
+        tree.values = {path: self.rate * g / max(h, 1e-12) for path, (_, g, h) in sums.items() if path not in tree.splits}
+        return tree

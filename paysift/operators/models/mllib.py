@@ -4,7 +4,7 @@ up to 256 quantile bins per feature."""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,18 +70,6 @@ class Bagging(_Spec):
                                       bootstrap=True, subsamplingRate=1.0, seed=self.seed)
 
 
-class GradientBoosting(_Spec):
-    """100 depth-3 regression trees on log-loss gradients, rate 0.1."""
-    name = "gradient_boosting"
-
-    def __init__(self, n_trees: int = 100, depth: int = 3, rate: float = 0.1, seed: int = 0):
-        self.n_trees, self.depth, self.rate, self.seed = n_trees, depth, rate, seed
-
-    def estimator(self):
-        return GBTClassifier(maxIter=self.n_trees, maxDepth=self.depth, stepSize=self.rate,
-                             lossType="logistic", maxBins=MAX_BINS, seed=self.seed)
-
-
 class DecisionTree(_Spec):
     """One CART tree, Gini impurity, grown to purity or depth 30."""
     name = "decision_tree"

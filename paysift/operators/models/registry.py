@@ -12,7 +12,7 @@ def classifier_factories() -> dict[str, Callable[[], Classifier]]:
     return {
         "random_forest": mllib.RandomForest,
         "bagging": mllib.Bagging,
-        "gradient_boosting": mllib.GradientBoosting,
+        "gradient_boosting": boosting.GradientBoosting,
         "decision_tree": mllib.DecisionTree,
         "logistic_regression_cv": mllib.LogisticRegressionCV,
         "gaussian_nb": bayes.GaussianNB,
