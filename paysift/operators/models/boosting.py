@@ -4,7 +4,8 @@ gradient boosting of log loss.
 Features are binned once at training-set quantiles.  Each level of a tree is one
 aggregate per (node, feature, bin), so the driver sees histograms of a fixed size.
 Rows carry the sum of the trees so far; it is stored anew every STORED_ROUNDS
-trees, so a tree costs the same whatever its number.
+trees, so a tree costs the same whatever its number.  A training set that fits
+into one task is boosted there by the same rules.
 """
 
 from __future__ import annotations
@@ -14,14 +15,16 @@ import math
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.operators.models.base import Classifier, FittedModel, n_features, sigmoid
-from paysift.session import written
+from paysift.session import ship_package, written
 
 STORED_ROUNDS = 10
 MAX_BINS = 256
+GROUP_ROWS = 50_000  # rows that one task boosts alone
 
 
 def _gini(n0, n1):
@@ -139,20 +142,118 @@ def _in_bins(feature: int, bin_: int) -> Column:
     return F.col("_b")[feature] <= bin_
 
 
-def best_split(histogram: dict[int, dict[int, tuple]]) -> tuple | None:
+Histograms = dict[str, dict[int, tuple[np.ndarray, np.ndarray]]]
+
+
+def best_split(histogram: dict[int, tuple[np.ndarray, np.ndarray]]) -> tuple | None:
     """The split of a node that leaves the least squared error of the gradients:
-    (gain, feature, bin, left, right), from sums (rows, gradient, curvature) by
-    feature and bin; None if no split parts the rows or gains anything."""
+    (feature, bin, left sums, right sums), from the bins of each feature in order
+    and their sums (rows, gradient, curvature).  None if no split gains anything."""
     best = None
-    for f, bins in sorted(histogram.items()):
-        ordered = sorted(bins.items())
-        sums = np.cumsum([v for _, v in ordered], axis=0)
-        for (b, _), left in zip(ordered[:-1], sums):
-            right = sums[-1] - left
-            gain = left[1] ** 2 / left[0] + right[1] ** 2 / right[0] - sums[-1][1] ** 2 / sums[-1][0]
-            if gain > 1e-12 and (best is None or gain > best[0] * (1 + 1e-9)):
-                best = float(gain), f, b, tuple(left.tolist()), tuple(right.tolist())
-    return best
+    for f, (bins, sums) in sorted(histogram.items()):
+        left = np.cumsum(sums, axis=0)
+        left, total = left[:-1], left[-1]
+        right = total - left
+        gain = left[:, 1] ** 2 / left[:, 0] + right[:, 1] ** 2 / right[:, 0] - total[1] ** 2 / total[0]
+        top = gain.max(initial=0.0)
+        if top > 1e-12 and (best is None or top > best[0] * (1 + 1e-9)):
+            i = int(np.argmax(gain >= top * (1 - 1e-9)))  # the first of equal ones, whatever the order of summing
+            best = top, f, int(bins[i]), left[i], right[i]
+    return best and best[1:]
+
+
+class _Table:
+    """Training rows as a table, for any number of them."""
+
+    def __init__(self, data: DataFrame, start: float):
+        self.data, self.recent = written(data.withColumn("_m", F.lit(start)), "margins"), []
+
+    def _margin(self) -> Column:
+        return reduce(Column.__add__, [t.value(_in_bins) for t in self.recent], F.col("_m"))
+
+    def add(self, tree: Tree) -> None:
+        self.recent.append(tree)
+        if len(self.recent) == STORED_ROUNDS:
+            self.data, self.recent = written(self.data.withColumn("_m", self._margin()), "margins"), []
+
+    def histograms(self, tree: Tree, nodes: list[str]) -> Histograms:
+        here = F.lit("") if not tree.splits else tree.choose(_in_bins, lambda path: F.lit(path if path in nodes else None))
+        p = F.col("_p")
+        rows = (self.data.withColumn("_p", sigmoid(self._margin())).select(here.alias("node"), (F.col("label") - p).alias("g"), (p * (1 - p)).alias("h"), F.posexplode("_b").alias("f", "bin"))
+                .where("node is not null").groupBy("node", "f", "bin").agg(F.count("*").alias("n"), F.sum("g").alias("g"), F.sum("h").alias("h")).toPandas().sort_values("bin"))
+        out: Histograms = {}
+        for (node, f), part in rows.groupby(["node", "f"]):
+            out.setdefault(node, {})[f] = part["bin"].to_numpy(), part[["n", "g", "h"]].to_numpy(float)
+        return out
+
+
+class _Arrays:
+    """The same for few rows, in one task."""
+
+    def __init__(self, bins: np.ndarray, label: np.ndarray, start: float):
+        self.bins, self.label, self.margin = bins, label, np.full(len(label), start)
+
+    def _reached(self, tree: Tree) -> dict[str, np.ndarray]:
+        """The rows that reach each leaf."""
+        out, todo = {}, [("", np.arange(len(self.label)))]
+        while todo:
+            path, rows = todo.pop()
+            if path not in tree.splits:
+                out[path] = rows
+                continue
+            f, b = tree.splits[path]
+            left = self.bins[rows, f] <= b
+            todo += [(path + "0", rows[left]), (path + "1", rows[~left])]
+        return out
+
+    def add(self, tree: Tree) -> None:
+        for path, rows in self._reached(tree).items():
+            self.margin[rows] += tree.values[path]
+
+    def histograms(self, tree: Tree, nodes: list[str]) -> Histograms:
+        p = 1 / (1 + np.exp(-self.margin))
+        g, h, reached, out = self.label - p, p * (1 - p), self._reached(tree), {}
+        for path in nodes:
+            rows, out[path] = reached[path], {}
+            for f in range(self.bins.shape[1]):
+                own = self.bins[rows, f]
+                sums = np.column_stack([np.bincount(own, w) for w in (np.ones(len(rows)), g[rows], h[rows])])
+                held = np.flatnonzero(sums[:, 0])
+                out[path][f] = held, sums[held]
+        return out
+
+
+def boost(rows: _Table | _Arrays, n_trees: int, depth: int, rate: float) -> list[Tree]:
+    """n_trees trees, each fitted to the gradients that those before it leave."""
+    trees = []
+    for _ in range(n_trees):
+        tree, sums, nodes = Tree(), {}, [""]
+        for _ in range(depth):
+            found, nodes = rows.histograms(tree, nodes), []
+            for path, histogram in sorted(found.items()):
+                sums.setdefault(path, histogram[0][1].sum(axis=0))
+                if best := best_split(histogram):
+                    f, b, sums[path + "0"], sums[path + "1"] = best
+                    tree.splits[path] = f, b
+                    nodes += [path + "0", path + "1"]
+            if not nodes:
+                break
+        tree.values = {path: float(rate * g / max(h, 1e-12)) for path, (_, g, h) in sums.items() if path not in tree.splits}
+        trees.append(tree)
+        rows.add(tree)
+    return trees
+
+
+_TREES = "tree int, path string, feature int, bin int, value double"
+
+
+def _boost_group(start: float, n_trees: int, depth: int, rate: float):
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        trees = boost(_Arrays(np.stack(rows["_b"].to_numpy()), rows["label"].to_numpy(float), start), n_trees, depth, rate)
+        nodes = [(i, path, f, b, None) for i, t in enumerate(trees) for path, (f, b) in t.splits.items()]
+        nodes += [(i, path, None, None, v) for i, t in enumerate(trees) for path, v in t.values.items()]
+        return pd.DataFrame(nodes, columns=["tree", "path", "feature", "bin", "value"]).astype({"feature": "Int32", "bin": "Int32", "value": float})
+    return run
 
 
 class BoostedModel(FittedModel):
@@ -171,44 +272,23 @@ class GradientBoosting(Classifier):
     Newton step, times `rate`."""
     name = "gradient_boosting"
 
-    def __init__(self, n_trees: int = 100, depth: int = 3, rate: float = 0.1, n_bins: int = MAX_BINS):
-        self.n_trees, self.depth, self.rate, self.n_bins = n_trees, depth, rate, n_bins
+    def __init__(self, n_trees: int = 100, depth: int = 3, rate: float = 0.1, n_bins: int = MAX_BINS, group_rows: int = GROUP_ROWS):
+        self.n_trees, self.depth, self.rate, self.n_bins, self.group_rows = n_trees, depth, rate, n_bins, group_rows
 
     def fit(self, df: DataFrame) -> BoostedModel:
         edges, data = binned(df, self.n_bins)
         n, ones = df.agg(F.count("*"), F.sum("label")).first()
         if ones in (0, n):
             raise ValueError("boosting needs both classes in the training rows")
-        start, trees = math.log(ones / (n - ones)), []
-        data = written(data.withColumn("_m", F.lit(start)), "margins")
-        for i in range(self.n_trees):
-            if i and i % STORED_ROUNDS == 0:
-                data = written(data.withColumn("_m", self._margin(trees[-STORED_ROUNDS:])), "margins")
-            trees.append(self._tree(data.withColumn("_p", sigmoid(self._margin(trees[i - i % STORED_ROUNDS:])))))
+        start = math.log(ones / (n - ones))
+        if n > self.group_rows:
+            return BoostedModel(edges, start, boost(_Table(data, start), self.n_trees, self.depth, self.rate))
+        # Few rows: one task grows all trees, and their nodes come back.
+        ship_package(df.sparkSession)
+        trees = [Tree() for _ in range(self.n_trees)]
+        for r in data.groupBy().applyInPandas(_boost_group(start, self.n_trees, self.depth, self.rate), _TREES).collect():
+            if r["feature"] is None:
+                trees[r["tree"]].values[r["path"]] = r["value"]
+            else:
+                trees[r["tree"]].splits[r["path"]] = r["feature"], r["bin"]
         return BoostedModel(edges, start, trees)
-
-    @staticmethod
-    def _margin(trees: list[Tree]) -> Column:
-        return reduce(Column.__add__, [t.value(_in_bins) for t in trees], F.col("_m"))
-
-    def _tree(self, data: DataFrame) -> Tree:
-        """The next tree, from rows with the probability _p of class 1 so far."""
-        tree, sums, open_ = Tree(), {}, [""]
-        for _ in range(self.depth):
-            here = F.lit("") if not tree.splits else tree.choose(_in_bins, lambda path: F.lit(path if path in open_ else None))
-            rows = (data.select(here.alias("node"), (F.col("label") - F.col("_p")).alias("g"), (F.col("_p") * (1 - F.col("_p"))).alias("h"), F.posexplode("_b").alias("f", "bin"))
-                    .where("node is not null").groupBy("node", "f", "bin").agg(F.count("*").alias("n"), F.sum("g").alias("g"), F.sum("h").alias("h")).collect())
-            histograms: dict[str, dict[int, dict[int, tuple]]] = {}
-            for r in rows:
-                histograms.setdefault(r["node"], {}).setdefault(r["f"], {})[r["bin"]] = (r["n"], r["g"], r["h"])
-            open_ = []
-            for path, histogram in sorted(histograms.items()):
-                sums.setdefault(path, np.sum(list(histogram[0].values()), axis=0))
-                if best := best_split(histogram):
-                    _, f, b, sums[path + "0"], sums[path + "1"] = best
-                    tree.splits[path] = f, b
-                    open_ += [path + "0", path + "1"]
-            if not open_:
-                break
-        tree.values = {path: self.rate * g / max(h, 1e-12) for path, (_, g, h) in sums.items() if path not in tree.splits}
-        return tree

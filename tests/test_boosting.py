@@ -40,7 +40,8 @@ def test_starts_from_the_log_odds(rows):
     assert {round(r.score, 9) for r in model.transform(rows).collect()} == {round(ones / 400, 9)}
 
 
-def test_trees_match_numpy(rows, monkeypatch):
+@pytest.mark.parametrize("group_rows", [0, 1000])
+def test_trees_match_numpy(rows, monkeypatch, group_rows):
     monkeypatch.setattr(boosting, "STORED_ROUNDS", 2)  # so that margins are stored and read again
     table = rows.orderBy("txn_id").toPandas()
     x, y = np.stack(table["features"]), table["label"].to_numpy()
@@ -48,7 +49,7 @@ def test_trees_match_numpy(rows, monkeypatch):
     for _ in range(5):
         p = 1 / (1 + np.exp(-margin))
         margin += grown(x, y - p, p * (1 - p), 3, 0.5)
-    got = boosting.GradientBoosting(n_trees=5, rate=0.5).fit(rows).transform(rows).orderBy("txn_id").toPandas()
+    got = boosting.GradientBoosting(n_trees=5, rate=0.5, group_rows=group_rows).fit(rows).transform(rows).orderBy("txn_id").toPandas()
     assert np.allclose(got["score"], 1 / (1 + np.exp(-margin)), atol=1e-6)
 
 
