@@ -70,6 +70,12 @@ class Scaler:
         std = [float(m[f"s{j}"] or 0.0) for j in range(d)]
         return cls(maxabs, mean, std)
 
+    def penalties(self) -> np.ndarray:
+        """What to multiply the square of each scaled weight with, so that it counts
+        as the weight of the feature as it was.  For very large features it is 0."""
+        scale = np.where(self.std > 0, self.std, 1.0)
+        return (1.0 / scale / self.maxabs) ** 2
+
     def columns(self, x: Column) -> list[Column]:
         out = []
         for j in range(len(self.mean)):

@@ -86,7 +86,8 @@ class LogisticRegressionCV(Classifier):
     """L2 logistic regression; C from 10 log-spaced values in [1e-4, 1e4]
     by mean accuracy over 3 stratified folds, then refitted on all rows.
 
-    Minimises |w|^2 / 2 + C * sum(log loss) on scaled features.  All 30
+    Minimises |w|^2 / 2 + C * sum(log loss), with w the weights of the features as
+    they are; the fit itself runs on scaled features.  All 30
     (C, fold) fits share each Newton pass (see newton.fit_logistic).
     """
     name = "logistic_regression_cv"
@@ -112,7 +113,7 @@ class LogisticRegressionCV(Classifier):
         folded = right_sized(folded)
         cs = [c for c in self.cs for _ in range(self.folds)]
         holds = [f for _ in self.cs for f in range(self.folds)]
-        W = fit_logistic(folded, d, cs, holds)
+        W = fit_logistic(folded, d, cs, holds, penalties=sc.penalties())
         x = F.col("features")
         z = [x[j] for j in range(d)]
         accs = []
@@ -129,6 +130,6 @@ class LogisticRegressionCV(Classifier):
         best = int(np.argmax(accs))
         self.C_ = self.cs[best]
         start = W[best * self.folds:(best + 1) * self.folds].mean(axis=0)
-        Wf = fit_logistic(folded, d, [self.C_], [-1], init=start)
+        Wf = fit_logistic(folded, d, [self.C_], [-1], init=start, penalties=sc.penalties())
         folded.unpersist()
         return LinearModel(sc, Wf[0, :d], Wf[0, d], probability=True)

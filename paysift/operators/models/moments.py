@@ -7,6 +7,8 @@ Scoring is a column expression of the raw features.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +38,8 @@ def _signed(df: DataFrame) -> DataFrame:
 class RidgeClassifierCV(Classifier):
     """Least squares on -1/+1 labels with an unpenalised intercept and L2
     penalty alpha, chosen by the leave-one-out squared error, which has the
-    closed form sum((e_i / (1 - h_ii))^2) for a linear smoother."""
+    closed form sum((e_i / (1 - h_ii))^2) for a linear smoother.  The fit runs on
+    scaled features, the penalty is on the weights of the features as they are."""
     name = "ridge_classifier_cv"
 
     def __init__(self, alphas=(0.1, 1.0, 10.0)):
@@ -54,7 +57,7 @@ class RidgeClassifierCV(Classifier):
         Cy = sy - mu * ybar * n
         fits = []
         for a in self.alphas:
-            M = np.linalg.pinv(C + a * np.eye(d))
+            M = np.linalg.pinv(C + a * np.diag(sc.penalties()), rcond=1e-13, hermitian=True)
             w = M @ Cy
             b = ybar - mu @ w
             fits.append((a, w, b, M))
@@ -78,7 +81,9 @@ class RidgeClassifierCV(Classifier):
 class SquaredHingeSVC(Classifier):
     """Linear SVM with squared hinge loss: minimise |w|^2 / 2 + C sum of
     max(0, 1 - y f)^2, by Newton steps whose Hessian is a moment aggregate
-    over the rows inside the margin (Keerthi and DeCoste, 2005)."""
+    over the rows inside the margin (Keerthi and DeCoste, 2005), halved while they
+    do not lower the loss.  Features are scaled, but |w|^2 is of the weights of the
+    features as they are."""
     name = "linear_svc"
 
     def __init__(self, C: float = 1.0, max_iter: int = 30, tol: float = 1e-8):
@@ -90,19 +95,23 @@ class SquaredHingeSVC(Classifier):
         data = _signed(df).withColumn("features", sc.array(F.col("features"))).persist()
         z = [F.col("features")[j] for j in range(d)]
         zt = z + [F.lit(1.0)]
-        D = np.eye(d + 1)
-        D[d, d] = 0.0
-        wt = np.zeros(d + 1)
+        D = np.diag(np.append(sc.penalties(), 0.0))
+        wt, last, step = np.zeros(d + 1), math.inf, np.zeros(d + 1)
         for _ in range(self.max_iter):
             f = dot(z, wt[:d]) + F.lit(float(wt[d]))
             active = data.where(F.col("_y") * f < 1.0)
             n, s, S, sy, _ = moment_matrix(active, z, "_y")
+            labels, missed = active.agg(F.sum("_y"), F.sum(F.pow(F.lit(1.0) - F.col("_y") * f, 2))).first()
+            loss = wt @ D @ wt / 2 + self.C * (missed or 0.0)
+            if loss > last * (1 + 1e-12):
+                step = step / 2
+                wt = wt + step
+                continue
+            last = loss
             A = np.zeros((d + 1, d + 1))
             A[:d, :d], A[:d, d], A[d, :d], A[d, d] = S, s, s, n
-            b = np.append(sy, active.agg(F.sum("_y")).first()[0] or 0.0)
-            H = D + 2 * self.C * A
-            g = D @ wt + 2 * self.C * (A @ wt - b)
-            step = np.linalg.lstsq(H, g, rcond=None)[0]
+            g = D @ wt + 2 * self.C * (A @ wt - np.append(sy, labels or 0.0))
+            step = np.linalg.lstsq(D + 2 * self.C * A, g, rcond=None)[0]
             wt = wt - step
             if float(np.abs(step).max()) < self.tol * (1.0 + float(np.abs(wt).max())):
                 break

@@ -45,9 +45,10 @@ def _partials(models: np.ndarray, holdout: np.ndarray, penalty_weight: np.ndarra
 
 
 def fit_logistic(df: DataFrame, d: int, cs: list[float], holdouts: list[int],
-                 max_iter: int = 30, tol: float = 1e-6, init: np.ndarray | None = None) -> np.ndarray:
+                 max_iter: int = 30, tol: float = 1e-6, init: np.ndarray | None = None, penalties: np.ndarray | None = None) -> np.ndarray:
     """Weights (len(cs) x (d+1), intercept last) minimising
     |w|^2 / 2 + C * sum of log losses for each (C, held-out fold) pair.
+    penalties, if given, multiply the squares of the single weights.
 
     df holds `features` (already scaled), `label` and `fold`.
     """
@@ -55,8 +56,7 @@ def fit_logistic(df: DataFrame, d: int, cs: list[float], holdouts: list[int],
     W = np.zeros((k, d + 1)) if init is None else np.array(init, float).reshape(k, d + 1)
     C = np.asarray(cs, float)
     hold = np.asarray(holdouts)
-    pen = np.eye(d + 1)
-    pen[d, d] = 0.0
+    pen = np.diag(np.append(np.ones(d) if penalties is None else penalties, 0.0))
     data = df.select("features", "label", "fold")
     for _ in range(max_iter):
         fn = _partials(W.copy(), hold, C)
