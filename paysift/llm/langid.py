@@ -118,9 +118,11 @@ class Model:
         best = logs.argmax(1)
         score = logs.max(1) / logs.sum(1)
         names = [self.languages[i] for i in best.tolist()]
-        ascii_letters = np.zeros(len(data) + 1, np.int64)
-        np.cumsum(bytetext.LETTER[data] & (data < 128), out=ascii_letters[1:])
-        for i in np.flatnonzero(ascii_letters[offsets[1:]] == ascii_letters[offsets[:-1]]).tolist():
+        low = offsets[0]
+        data = data[low:offsets[-1]]  # the column may be a slice of a much longer one
+        plain = np.flatnonzero(bytetext.LETTER[data] & (data < 128))
+        letters = np.searchsorted(plain, offsets - low)
+        for i in np.flatnonzero(letters[1:] == letters[:-1]).tolist():
             if not any(c.isalpha() for c in column[i].as_py() or ""):
                 names[i], score[i] = UNKNOWN, 0.0
         return names, score
