@@ -73,7 +73,7 @@ def test_ridge_matches_numpy(spark):
     y = (x @ [1, 0.1, 0.01] + rng.normal(size=300) > 0).astype(int)
     clf = moments.RidgeClassifierCV()
     out = {r["txn_id"]: r["score"] for r in clf.fit(frame(spark, x, y)).transform(frame(spark, x, y)).collect()}
-    z = (x - x.mean(0)) / x.std(0)
+    z = x  # the penalty is on the weights of the features as they are
     t = np.where(y == 1, 1.0, -1.0)
     a = clf.alpha_
     zc = z - z.mean(0)
