@@ -189,13 +189,39 @@ def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in out], pa.int64()), "b": pa.array([b for _, b in out], pa.int64())})
 
 
+def _within_reach(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose parity sketches allow a link."""
+    for batch in batches:
+        left, right = batch.column("pa").to_pylist(), batch.column("pb").to_pylist()
+        widths = np.array([(len(x) // 8, len(y) // 8) for x, y in zip(left, right)]).reshape(-1, 2)
+        apart = np.zeros(len(batch), np.int64)
+        for both in np.unique(widths, axis=0):
+            use = np.flatnonzero((widths == both).all(1))
+            a, b = (fold(np.frombuffer(b"".join(side[i] for i in use.tolist()), np.uint64).reshape(len(use), -1), both.min()) for side in (left, right))
+            apart[use] = np.bitwise_count(a ^ b).sum(1, dtype=np.int64)
+        keep = apart <= most_apart(batch.column("na").to_numpy(), batch.column("nb").to_numpy())
+        yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+
+def _candidates(classes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of set ids that sizes and parity sketches allow to be linked.
+
+    The Hamming distance of two sketches never exceeds the symmetric difference of
+    their sets, so this loses no link and spares most texts the way to a comparison.
+    """
+    sketches = classes.select("set_id", "n_shingles", "parity")
+    near = (pairs.join(sketches.select("set_id", "n_shingles").toDF("a", "na"), "a").join(sketches.toDF("b", "nb", "pb"), "b")
+            .where(f"100 * least(na, nb) >= {PERCENT} * greatest(na, nb)")
+            .join(sketches.select("set_id", "parity").toDF("a", "pa"), "a"))
+    return stored(near.select("a", "b", "na", "nb", "pa", "pb").mapInArrow(_within_reach, "a long, b long"), "candidates")
+
+
 def _verify(docs: DataFrame, classes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of set ids whose sets are linked.
+    """The pairs (a, b) of set ids whose sets are linked; pairs is a stored table.
 
     Members go to their lead's shingles in portions, so a lead with very many is
     no task's burden.
     """
-    pairs = stored(pairs, "candidates")
     portions = pairs.groupBy("a").agg(F.ceil(F.count("*") / 256).cast("int").alias("n"))
     leads = portions.select(F.col("a").alias("lead"), F.col("a").alias("member"), F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("portion"))
     portions = stored(portions, "portions").withColumnRenamed("a", "lead")
@@ -273,6 +299,7 @@ def join_similar(docs: DataFrame) -> DataFrame:
     component_id is the smallest doc_id that links reach.  A text that is null or
     has no word is linked with nothing; a text of fewer than five words has one
     shingle.  Documents of equal sets are one class, compared once.
+    Rows without a doc_id link nothing, as no doc_id could stand for them.
 
     First every group of sets that share a sketch word is compared with one member,
     then with another.  Members of a group that still lie in different components are then
@@ -291,10 +318,7 @@ def join_similar(docs: DataFrame) -> DataFrame:
     groups = stored(forward.repartition(partitions(spark, words, 8 * _BUCKET_WORDS), "bucket").sortWithinPartitions("bucket")
                     .mapInArrow(_meet, "sets array<long>").distinct().withColumn("group", F.xxhash64("sets")), "sketch-groups")
 
-    stars = groups.select(F.col("sets")[0].alias("a"), F.explode("sets").alias("b")).where("a <> b").distinct()
-    sizes = classes.select("set_id", "n_shingles")
-    stars = (stars.join(sizes.toDF("a", "na"), "a").join(sizes.toDF("b", "nb"), "b")
-             .where(f"100 * least(na, nb) >= {PERCENT} * greatest(na, nb)").select("a", "b"))
+    stars = _candidates(classes, groups.select(F.col("sets")[0].alias("a"), F.explode("sets").alias("b")).where("a <> b").distinct())
     links = _verify(docs, classes, stars)
     labels = connected(links)
 
@@ -310,7 +334,7 @@ def join_similar(docs: DataFrame) -> DataFrame:
     # Once more with another member as the lead of each group.
     labelled, split = with_labels()
     again = labelled.join(split, "group").where("label <> lead_label").select(F.least("set_id", "lead").alias("a"), F.greatest("set_id", "lead").alias("b")).distinct()
-    again = stored(again.join(stars, ["a", "b"], "left_anti"), "candidates")
+    again = _candidates(classes, again.join(stars, ["a", "b"], "left_anti"))
     links = links.unionByName(_verify(docs, classes, again))
     labels = connected(links)
 
@@ -322,7 +346,7 @@ def join_similar(docs: DataFrame) -> DataFrame:
             .select("group", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"), "chunk", "set_id", "label", "n_shingles", "parity"))
     cross = (rows.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high")
              .mapInArrow(_across, "a long, b long").distinct())
-    more = _verify(docs, classes, cross.join(stars.unionByName(again), ["a", "b"], "left_anti"))
+    more = _verify(docs, classes, stored(cross.join(stars.unionByName(again), ["a", "b"], "left_anti"), "candidates"))
     if more.limit(1).count():
         labels = connected(links.unionByName(more))
 

@@ -93,6 +93,18 @@ def test_parity_sketch_never_exceeds_the_difference():
         assert np.bitwise_count(ngram_join.fold(x, w) ^ ngram_join.fold(y, w)).sum() <= len(np.setxor1d(a, b))
 
 
+def test_only_pairs_within_reach_are_compared():
+    rng = np.random.default_rng(3)
+    sets = [np.sort(rng.integers(0, 2 ** 63, n, dtype=np.uint64)) for n in (120, 130, 300)]
+    sets += [np.sort(np.concatenate([s[len(s) // 12:], rng.integers(0, 2 ** 63, 5, dtype=np.uint64)])) for s in sets]
+    pairs = [(a, b) for a, b in itertools.combinations(range(6), 2)]
+    sketch, size = [ngram_join.parity(s) for s in sets], [len(s) for s in sets]
+    batch = pa.RecordBatch.from_pydict({"a": [a for a, _ in pairs], "b": [b for _, b in pairs], "na": [size[a] for a, _ in pairs], "nb": [size[b] for _, b in pairs],
+                                        "pa": pa.array([sketch[a] for a, _ in pairs], pa.binary()), "pb": pa.array([sketch[b] for _, b in pairs], pa.binary())})
+    got = [(r["a"], r["b"]) for out in ngram_join._within_reach([batch, batch.slice(0, 0)]) for r in out.to_pylist()]
+    assert got == [(a, b) for a, b in pairs if ngram_join.linked(sets[a], sets[b])] == [(0, 3), (1, 4), (2, 5)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     assert {r["node"]: r["label"] for r in components.connected(links).collect()} == {i: 0 for i in range(41)} | {100: 100, 101: 100}
@@ -128,6 +140,7 @@ def test_repeated_passages_match_brute_force(docs, empty):
 def test_passages_repeated_inside_documents_of_several_shards(spark, monkeypatch):
     passages = [prose(i, 30) for i in range(4)]
     rows = [(i, " ".join(f"{passages[(i + j) % 4]} {prose(1000 + 9 * i + j, 5)}" for j in (0, 0, 1, 0))) for i in range(40)]
+    rows += [(100 + i, rows[i][1]) for i in range(12)]  # whole copies, most of them in another shard
     monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 4000)
     got = suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), keep_text=False)
     assert sorted(tuple(r) for r in got.collect()) == sorted(without_repeats(rows))
