@@ -44,6 +44,20 @@ def forest_model(spark: SparkSession, data_dir: str, n_trees: int = 100, seed: i
     return model
 
 
+def kept_forest(spark: SparkSession, data_dir: str, folder: str) -> mllib.MLlibModel:
+    """The forest of forest_model as it was when folder first asked for it.
+
+    The folder keeps a copy, so what is scored over many runs has one model, also
+    when the log has grown and forest_model would fit anew.
+    """
+    def copy(path: str) -> mllib.MLlibModel:
+        model = forest_model(spark, data_dir)
+        model.model.save(path)
+        return model
+
+    return saved_once(spark, folder, lambda path: mllib.MLlibModel(RandomForestClassificationModel.load(path)), copy)
+
+
 def _scored_splits(spark, data_dir, model=None) -> DataFrame:
     model = model or forest_model(spark, data_dir)
     return model.transform(common.model_input(spark, data_dir))
