@@ -283,10 +283,7 @@ def _cut_segments(bits: int, segment_bits: int):
         size, owner = high - low + LENGTH, _ids(table)[row]
         exact = _digest(data, low, size)
         order = np.lexsort((owner, exact, h))
-        first = np.ones(len(order), bool)
-        first[1:] = (exact[order[1:]] != exact[order[:-1]]) | (h[order[1:]] != h[order[:-1]])
-        lead = order[np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
-        later = owner[order] > owner[lead]
+        later = _copied(order, owner, exact, h)
         again, sent = order[later], order[~later]
         out = {k: [] for k in _SEGMENTS.names}
 
@@ -316,17 +313,36 @@ def _digest(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return out
 
 
+def _copied(order: np.ndarray, owner: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+    """Of segments put in order by their keys, then owner: those that equal one of a
+    smaller owner."""
+    first = np.ones(len(order), bool)
+    first[1:] = np.logical_or.reduce([k[order[1:]] != k[order[:-1]] for k in keys])
+    lead = order[np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
+    return owner[order] > owner[lead]
+
+
 def _find_repeats(table: pa.Table) -> pa.Table:
-    """Stretches of text that smaller documents have too, for each shard."""
+    """Stretches of text that smaller documents have too, for each shard.
+
+    A segment that a smaller document of another shard has as well is repeated from
+    end to end; the suffix array holds only the others.
+    """
     join = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
     blank = [not t for t in table["text"].to_pylist()]
     known, table = table.filter(pa.array(blank)), table.filter(pa.array([not b for b in blank]))
     out = [{"shard": s, "rows": r, "starts": a, "sizes": np.frombuffer(n, np.uint8).astype(np.int32).tobytes()} for s, r, a, n in zip(*(known[k].to_pylist() for k in ("shard", "rows", "starts", "sizes")))]
     if len(table):
         sizes = join("sizes", np.uint8).astype(np.int64)
-        owners, ends = join("owners", np.int64), np.cumsum(sizes)
+        owners, ends, text = join("owners", np.int64), np.cumsum(sizes), join("text", np.uint8)
         of = np.repeat(np.arange(len(sizes)), sizes)
-        hit = first_owners(join("text", np.uint8), ends, owners) < owners[of]
+        exact = _digest(text, ends - sizes, sizes)
+        order = np.lexsort((owners, exact))
+        new = np.ones(len(sizes), bool)
+        new[order[_copied(order, owners, exact)]] = False
+        sought = new[of]
+        hit = ends[of] - np.arange(len(of)) >= LENGTH
+        hit[sought] = first_owners(text[sought], np.cumsum(sizes[new]), owners[new]) < owners[of[sought]]
         first, last = hit.copy(), hit.copy()
         first[1:] &= ~(hit[:-1] & (of[1:] == of[:-1]))
         last[:-1] &= ~(hit[1:] & (of[1:] == of[:-1]))
