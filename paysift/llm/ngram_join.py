@@ -53,7 +53,7 @@ def parity(shingles: np.ndarray) -> bytes:
     It has at least four bits for each shingle, and a power of two of them, so
     that `fold` brings a longer one to the length of a shorter.
     """
-    bits = max(_PARITY_BITS, 4 << int(len(shingles) - 1).bit_length() if len(shingles) else 0)
+    bits = max(_PARITY_BITS, 2 << int(len(shingles) - 1).bit_length() if len(shingles) else 0)
     return np.packbits((np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(np.uint8), bitorder="little").tobytes()
 
 
