@@ -1,7 +1,7 @@
 """Table profile: shape, summary statistics, non-null counts, class shares.
 
 Each statistic is one fused aggregate; exact quartiles come from
-`ranking.order_statistics`, whose memory does not grow with the data (the
+`order_bits`, whose memory does not grow with the data (the
 built-in `percentile` buffers every value of a group).
 """
 
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paysift.functions.columns import safe_ratio
-from paysift.operators.ranking import interpolated_quantiles
+from paysift.operators.order_bits import column_order_statistics
+from paysift.operators.ranking import interpolated
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -60,23 +61,14 @@ def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
     """Per column: count, mean, sample std (null below 2 values), min,
     interpolated quartiles and max."""
     spark = df.sparkSession
-    long = unpivot_values(df, cols).persist()
-    stats = {r["column_name"]: r for r in long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        F.max("value").alias("max")).collect()}
-    counts = {c: (stats[c]["count"] if c in stats else 0) for c in cols}
-    quart = interpolated_quantiles(long, "column_name", "value", counts, QUARTILES)
-    long.unpersist()
-    rows = []
-    for c in cols:
-        s = stats.get(c)
-        if s is None:
-            rows.append((c, 0, None, None, None, None, None, None, None))
-            continue
-        std = s["std"] if s["count"] >= 2 else None
-        rows.append((c, s["count"], s["mean"], std, s["min"], quart[(c, 0.25)],
-                     quart[(c, 0.5)], quart[(c, 0.75)], s["max"]))
+    wide = df.select(*[F.col(f"`{c}`").cast("double").alias(c) for c in cols]).persist()
+    measures = {"count": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+    found = wide.agg(*[F.struct(*[f(F.col(f"`{c}`")).alias(m) for m, f in measures.items()]) for c in cols]).first()
+    stats = dict(zip(cols, found))
+    quart = interpolated({c: s["count"] for c, s in stats.items()}, QUARTILES, lambda targets: column_order_statistics(wide, targets))
+    wide.unpersist()
+    rows = [(c, s["count"], s["mean"], s["std"] if s["count"] >= 2 else None, s["min"],
+             *[quart[(c, q)] for q in QUARTILES], s["max"]) for c, s in stats.items()]
     return spark.createDataFrame(rows, "column_name string, count bigint, mean double, std double, "
                                        "min double, p25 double, p50 double, p75 double, max double")
 

@@ -18,6 +18,7 @@ driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -132,8 +133,15 @@ def order_statistics(long_df: DataFrame, group_col: str, value_col: str,
 
 def interpolated_quantiles(long_df: DataFrame, group_col: str, value_col: str,
                            counts: dict[str, int], probs: list[float]) -> dict[tuple[str, float], float]:
+    """Interpolated quantiles of the values of each group."""
+    return interpolated(counts, probs, lambda targets: order_statistics(long_df, group_col, value_col, targets))
+
+
+def interpolated(counts: dict[str, int], probs: list[float],
+                 select: Callable[[list[tuple[str, int]]], dict[tuple[str, int], float]]) -> dict[tuple[str, float], float]:
     """Quantiles by linear interpolation between order statistics: with n
-    sorted values v0..v(n-1), the q-quantile sits at position (n-1)q."""
+    sorted values v0..v(n-1), the q-quantile sits at position (n-1)q.  select
+    finds the k-th smallest value for each (group, k)."""
     needed = set()
     for g, n in counts.items():
         if n <= 0:
@@ -142,7 +150,7 @@ def interpolated_quantiles(long_df: DataFrame, group_col: str, value_col: str,
             pos = (n - 1) * q
             needed.add((g, math.floor(pos) + 1))
             needed.add((g, math.ceil(pos) + 1))
-    stats = order_statistics(long_df, group_col, value_col, sorted(needed))
+    stats = select(sorted(needed))
     out = {}
     for g, n in counts.items():
         for q in probs:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysift.functions.columns import strip_prefix, type_code
-from paysift.operators import distributions, metrics, profile, ranking, sampling
+from paysift.operators import distributions, metrics, order_bits, profile, ranking, sampling
 from paysift.plans import common
 
 # Made-up labels and scores with ties.
@@ -126,6 +126,20 @@ def test_describe_kde_and_auto_bins(spark):
     assert len(distributions.density_histogram(df, "step").collect()) == 4
 
 
+def test_order_statistics_of_columns_match_a_sort(spark):
+    rng = np.random.default_rng(8)
+    a = [-0.0, 0.0, -1e308, 1e-310, -5e-324, math.inf, -math.inf, 7.0, 7.0, 7.0, *rng.normal(0, 1e6, 200).tolist()]
+    b = [None if i % 3 else float(i % 5) for i in range(len(a))]
+    df = spark.createDataFrame(list(zip(a, b)), "`a.x` double, b double").repartition(5)
+    want = {"a.x": sorted(a), "b": sorted(v for v in b if v is not None)}
+    targets = [(c, k) for c, v in want.items() for k in range(1, len(v) + 1, 3)]
+    assert order_bits.column_order_statistics(df, targets) == {(c, k): want[c][k - 1] for c, k in targets}
+    with pytest.raises(ValueError, match="no value of rank"):
+        order_bits.column_order_statistics(df, [("b", len(a))])
+    none = profile.describe_numeric(df.where("b > 9"), ["b"]).first()
+    assert none["count"] == 0 and none["p50"] is None and none["max"] is None
+
+
 def test_order_statistics_with_ties(spark):
     vals = [0.0] * 500 + [1.5] * 3 + list(np.linspace(2, 3, 97))
     df = spark.createDataFrame([("g", float(v)) for v in vals], "g string, v double")
