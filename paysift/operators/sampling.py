@@ -11,7 +11,7 @@ import math
 from fractions import Fraction
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.columns import hash_order_key
@@ -47,20 +47,37 @@ def union_samples(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
-def balance_classes(df: DataFrame, label: str = "isFraud", seed: int = 0,
-                    id_col: str = "txn_id", persist: bool = True) -> DataFrame:
+def _hashed_below(share: float, hash_col: str) -> Column:
+    """True for about this share of all hashes, those that come first."""
+    return F.lit(True) if share >= 1 else F.col(hash_col) < F.lit(f"{int(share * 16 ** 12):012x}")
+
+
+def balance_classes(df: DataFrame, label: str = "isFraud", seed: int = 0, id_col: str = "txn_id",
+                    persist: bool = True, like: DataFrame | None = None) -> DataFrame:
     """All fraud rows plus the first n_fraud legitimate rows in H('balance', seed)
-    (all legitimate rows when they are fewer).  Persisted for reuse."""
-    src = df.persist(StorageLevel.MEMORY_AND_DISK)
-    counts = {r[label]: r["count"] for r in src.groupBy(label).count().collect()}
-    n_fraud, n_legit = counts.get(1, 0), counts.get(0, 0)
-    fraud = src.where(F.col(label) == 1)
+    (all legitimate rows when they are fewer).  Persisted for reuse.
+
+    Only fraud rows and the legitimate rows of the lowest hashes are stored, a few
+    more than needed, then cut to the exact number.  How low follows from the class
+    counts of `like`, rows of about the same class shares that are cheaper to read
+    than df; if that keeps too few, the limit is raised and df read again.
+    """
+    counts = {r[label]: r["count"] for r in (df if like is None else like).groupBy(label).count().collect()}
+    share = (1.2 * counts.get(1, 0) + 1000) / max(counts.get(0, 0), 1)
+    hashed = df.withColumn(_H, hash_order_key("balance", seed, id_col))
+    while True:
+        src = hashed.where((F.col(label) == 1) | (F.col(label) == 0) & _hashed_below(share, _H)).drop(_H).persist(StorageLevel.MEMORY_AND_DISK)
+        kept = {r[label]: r["count"] for r in src.groupBy(label).count().collect()}
+        n_fraud, n_legit = kept.get(1, 0), kept.get(0, 0)
+        if share >= 1 or n_legit >= n_fraud:
+            break
+        src.unpersist()
+        share *= 4
     legit = src.where(F.col(label) == 0)
-    k = min(n_fraud, n_legit)
-    chosen = first_in_hash_order(legit, k, "balance", seed, id_col, total=n_legit)
-    out = union_samples(fraud, chosen.where("_first").drop("_first"))
+    chosen = first_in_hash_order(legit, min(n_fraud, n_legit), "balance", seed, id_col, total=n_legit)
+    out = union_samples(src.where(F.col(label) == 1), chosen.where("_first").drop("_first"))
     if persist:
-        # Materialise the subset, then release the full input it was cut from.
+        # Materialise the subset, then release the rows it was cut from.
         out = out.persist(StorageLevel.MEMORY_AND_DISK)
         out.count()
         src.unpersist()

@@ -43,7 +43,7 @@ def balanced(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The balanced subset: all fraud rows and as many legitimate ones,
     columns of the clean table without arrived_at.  Persisted."""
     return _cached(spark, data_dir, ("balanced", seed), lambda: right_sized(sampling.balance_classes(
-        clean(spark, data_dir).drop("arrived_at"), "isFraud", seed)))
+        clean(spark, data_dir).drop("arrived_at"), "isFraud", seed, like=read_txn_log(spark, data_dir))))
 
 
 def encoded_balanced(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

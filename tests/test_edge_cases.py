@@ -1,5 +1,6 @@
 """Hand-sized cases for ties, bin edges, prefixes and nulls."""
 
+import hashlib
 import math
 
 import numpy as np
@@ -126,6 +127,15 @@ def test_describe_kde_and_auto_bins(spark):
     assert len(distributions.density_histogram(df, "step").collect()) == 4
 
 
+@pytest.mark.parametrize("misled", [False, True])
+def test_balancing_takes_the_lowest_hashes(spark, misled):
+    df = spark.range(20_000).selectExpr("id AS txn_id", "CAST(id % 16 = 0 AS int) AS isFraud")
+    like = df.where("isFraud = 0 OR txn_id = 0") if misled else None  # hardly any fraud: the first limit is too low
+    got = {(r["txn_id"], r["isFraud"]) for r in sampling.balance_classes(df, like=like).collect()}
+    legit = sorted((hashlib.md5(f"balance:0:{i}".encode()).hexdigest(), i) for i in range(20_000) if i % 16)
+    assert got == {(i, 1) for i in range(0, 20_000, 16)} | {(i, 0) for _, i in legit[:1250]}
+
+
 def test_order_statistics_of_columns_match_a_sort(spark):
     rng = np.random.default_rng(8)
     a = [-0.0, 0.0, -1e308, 1e-310, -5e-324, math.inf, -math.inf, 7.0, 7.0, 7.0, *rng.normal(0, 1e6, 200).tolist()]
