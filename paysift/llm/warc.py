@@ -19,7 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.llm.storage import run_folder, stored
+from paysift.llm.storage import partitions, run_folder, stored
 from paysift.session import ship_package
 
 CHUNK_BYTES = 1 << 20
@@ -203,8 +203,10 @@ def read_archives(files: DataFrame, payload: bool = True) -> DataFrame:
     chunk and the size and digest that its headers declare.  Without payload,
     chunk is null.
     """
-    ship_package(files.sparkSession)
-    return files.select("path").repartition("path").mapInArrow(_read(payload), CHUNK_SCHEMA)
+    spark = files.sparkSession
+    ship_package(spark)
+    # A stated number of partitions: Spark would merge rows as small as paths into one task.
+    return files.select("path").repartition(partitions(spark, files.count(), 1), "path").mapInArrow(_read(payload), CHUNK_SCHEMA)
 
 
 def records(chunks: DataFrame) -> DataFrame:

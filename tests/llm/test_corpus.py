@@ -277,6 +277,11 @@ def test_token_counts_equal_the_tokenizer(spark, docs, empty, tmp_path):
     assert token_counts.count_tokens(empty, path).count() == 0
 
 
+def test_archives_are_read_by_many_tasks(spark):
+    files = spark.createDataFrame([(f"file:///archive-{i}",) for i in range(40)], "path string")
+    assert warc.read_archives(files).rdd.getNumPartitions() >= 40
+
+
 def test_archives_round_trip(spark):
     big = "<p>" + "é" * 900_000
     pages = [(1, "u1", "x" * 2000), (7, "u7", "x" * 2000), (3, None, "x" * 2000), (4, "a\r\nb", "short"), (5, "u", "short"), (6, "u6", None), (8, "u8", big), (9, "u9", ""), (None, "n", "x" * 2000)]
