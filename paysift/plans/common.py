@@ -17,7 +17,7 @@ from paysift.schema import SOURCE_COLUMNS
 from paysift.session import data_version
 from paysift.sources.tables import read_txn_log, read_txn_scores
 
-_CACHE: dict[tuple, DataFrame] = {}
+_CACHE: dict[tuple, tuple[str, DataFrame]] = {}
 
 
 def log_version(spark: SparkSession, data_dir: str) -> str:
@@ -26,11 +26,13 @@ def log_version(spark: SparkSession, data_dir: str) -> str:
 
 
 def _cached(spark: SparkSession, data_dir: str, key: tuple, build) -> DataFrame:
-    full = (id(spark.sparkContext._jsc), data_dir, log_version(spark, data_dir), *key)
-    df = _CACHE.get(full)
-    if df is None or not df.sparkSession.sparkContext._jsc:
+    full, version = (id(spark.sparkContext._jsc), data_dir, *key), log_version(spark, data_dir)
+    held, df = _CACHE.get(full, (None, None))
+    if held != version or not df.sparkSession.sparkContext._jsc:
+        if df is not None and df.sparkSession.sparkContext._jsc:
+            df.unpersist()  # of files that have changed since
         df = build()
-        _CACHE[full] = df
+        _CACHE[full] = version, df
     return df
 
 
