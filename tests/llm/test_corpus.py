@@ -218,9 +218,10 @@ def test_lone_pairs_of_embeddings_are_found(spark, tmp_path, monkeypatch):
     vectors = spark.read.parquet(str(tmp_path / "vectors.parquet"))
     got, chance = nn_descent.link_similar(vectors)
     assert chance == 1 and sorted(r["vec_id"] - r["component_id"] for r in got.where("not kept").collect()) == [400] * 400
-    monkeypatch.setattr(nn_descent, "ALL_PAIRS", 0)
-    monkeypatch.setattr(nn_descent, "LEAF", 512)
-    assert nn_descent.link_similar(vectors)[0].where("vec_id - component_id = 400").count() >= 390
+    monkeypatch.setattr(nn_descent, "CHUNK", 2048)  # as a table of many chunks
+    got, chance = nn_descent.link_similar(vectors)
+    assert chance == 1 and sorted(r["vec_id"] - r["component_id"] for r in got.where("not kept").collect()) == [400] * 400
+    assert got.where("n_links = 1").count() == 800
 
 
 def test_language_of_held_out_texts(spark, docs, empty):
