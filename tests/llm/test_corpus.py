@@ -260,6 +260,15 @@ def test_toxicity_of_held_out_texts(spark, empty):
     assert toxicity.score(empty, plain).count() == 0
 
 
+def test_every_labelled_text_is_learned_from(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "plain words here" + " grubnak" * (i % 2), "en") for i in range(7000)], "doc_id long, text string, lang string")
+    train, sizes = toxicity._train, []
+    monkeypatch.setattr(toxicity, "_train", lambda fitted, seed: sizes.append(fitted.count()) or train(fitted, seed))
+    model = toxicity.fit(docs, docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic")), langid.fit(docs))
+    assert 5000 < sizes[0] < 5500  # three quarters of all, in several shards
+    assert toxicity.score(docs, model).where("predicted <> doc_id % 2").count() == 0
+
+
 def test_token_counts_equal_the_tokenizer(spark, docs, empty, tmp_path):
     from tokenizers import Tokenizer
 
