@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,3 +66,9 @@ def test_stored_margins_do_not_change_adaboost(rows, monkeypatch):
         scores.append([r.score for r in boosting.AdaBoostStumps(n_rounds=6).fit(rows).transform(rows).orderBy("txn_id").collect()])
     assert np.allclose(*scores)
     assert rows.count() == len(scores[0]) and rows.agg(F.countDistinct("label")).first()[0] == 2
+
+
+def test_a_partition_sends_one_row_a_bin():
+    batch = pa.RecordBatch.from_pydict({"label": [0, 1, 1], "_b": [[0, 2], [1, 2], [1, 0]], "_m": [0.0, 0.0, 0.0]})
+    sums = pa.Table.from_batches(boosting._sum_partition([], boosting.Tree(), [""])(iter([batch, batch.slice(0, 0), batch]))).to_pylist()
+    assert [(r["f"], r["bin"], r["n"], r["g"], r["h"]) for r in sums] == [(0, 0, 2, -1, 0.5), (0, 1, 4, 2, 1), (1, 0, 2, 1, 0.5), (1, 2, 4, 0, 1)]
