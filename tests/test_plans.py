@@ -3,7 +3,7 @@ before shuffling, and right-size what iterative fits scan."""
 
 from pyspark.sql import functions as F
 
-from paysift.operators import cleaning, metrics
+from paysift.operators import cleaning, metrics, selection
 from paysift.operators.partitioning import right_sized
 from paysift.sources.tables import read_txn_log, read_txn_scores
 
@@ -38,3 +38,13 @@ def test_right_sized_coalesces_small_inputs(spark):
     df = spark.range(1000).repartition(50)
     assert right_sized(df).rdd.getNumPartitions() == 1
     assert right_sized(df, rows_per_partition=100).rdd.getNumPartitions() == 10
+
+
+def test_fits_of_a_repeat_are_planned_from_stored_rows(spark):
+    data = spark.range(40).select(F.col("id").alias("txn_id"), F.array(F.col("id").cast("double")).alias("features"),
+                                  (F.col("id") % 2).cast("int").alias("label"))
+    roles = spark.range(40).select(F.lit(0).alias("repeat"), F.col("id").alias("txn_id"),
+                                   F.when(F.col("id") < 30, "train").otherwise("test").alias("role"))
+    rows = selection.repeat_rows(data, roles, 0)
+    assert rows.where("role = 'train'").count() == 30
+    assert "Join" not in plan(rows)
