@@ -203,6 +203,16 @@ def test_hash_cut_narrows_by_prefix(spark, monkeypatch):
         assert ranking.kth_by_hash(df, "_h", "txn_id", k) == rows[k - 1]
 
 
+def test_hash_cut_ranks_few_rows_at_the_end(spark, monkeypatch):
+    from paysift.functions.columns import hash_order_key
+    df = spark.range(20_000).withColumnRenamed("id", "txn_id").withColumn("_h", hash_order_key("t", 9))
+    skipped, offset = [], type(df).offset
+    monkeypatch.setattr(type(df), "offset", lambda self, n: skipped.append(n) or offset(self, n))
+    last = df.agg(F.max(F.struct("_h", "txn_id"))).first()[0]
+    assert ranking.kth_by_hash(df, "_h", "txn_id", 20_000) == tuple(last)
+    assert max(skipped) < 2_000  # the driver merges the rows skipped
+
+
 def test_running_totals_match_cumsum(spark):
     rng = np.random.default_rng(8)
     vals = rng.permutation(2000).astype(float)
