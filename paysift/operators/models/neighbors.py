@@ -2,8 +2,8 @@
 
 Query rows and reference rows are cut into blocks of bounded size; every
 (query block, reference block) pair is one cogroup task that computes the
-distances in NumPy and emits only the k nearest of each query row.  A
-window over each query row's candidates (k per reference block) keeps the
+distances in NumPy, sorts only those that can be among the least, and emits
+the k nearest of each query row.  A window over each query row's candidates (k per reference block) keeps the
 overall k nearest, equal distances broken by the smaller id.  No pair of
 rows is materialised, and no task holds more than two blocks.
 """
@@ -27,14 +27,36 @@ BLOCK_ROWS = 20_000
 
 
 _FAR = 2.0 ** 600
+GROUP = 64  # reference rows of which the nearest one counts for the bound on distances
+ROUNDING = 1e-13
+
+
+def _may_be_nearest(q: np.ndarray, r: np.ndarray, k: int) -> np.ndarray:
+    """Which rows of r may be among the k nearest of each row of q.
+
+    Distances come from |r|^2 - 2 q.r first, which rounds off at most ROUNDING of
+    |q|^2 + |r|^2.  The k-th of the least distances of groups of rows is no less than
+    the k-th distance of all."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        qq, rr = (q ** 2).sum(axis=1), (r ** 2).sum(axis=1)
+        most = q @ (-2 * r.T) + (1 + ROUNDING) * rr
+        least = np.minimum.reduceat(most, np.arange(0, len(r), GROUP), axis=1)
+        if least.shape[1] < k:
+            return np.ones(most.shape, bool)
+        first = np.partition(least, k - 1, axis=1)[:, :k]
+        bound = first[:, k - 1] + 2 * ROUNDING * qq
+        most -= 2 * ROUNDING * rr
+        near = most <= bound[:, None]
+    near[~(np.isfinite(first).all(axis=1) & np.isfinite(bound))] = True
+    return near
 
 
 def _sq_dist(q: np.ndarray, r: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Squared Euclidean distances per pair of rows, and which pairs are far:
+    """Squared Euclidean distances between equal rows of q and r, and which are far:
     their squares exceed a double, so their distance is in units of _FAR."""
-    apart = q[:, None, :] - r[None, :, :]
+    apart = q - r
     with np.errstate(over="ignore"):
-        d = (apart ** 2).sum(axis=2)
+        d = (apart ** 2).sum(axis=1)
     far = np.isinf(d)
     d[far] = ((apart[far] / _FAR) ** 2).sum(axis=1)
     return d, far
@@ -51,14 +73,16 @@ def _local_topk(k: int):
         r = np.stack(rpdf["features"].to_numpy())
         qid, rid, rlab = qpdf["qid"].to_numpy(), rpdf["rid"].to_numpy(), rpdf["rlabel"].to_numpy()
         out = []
-        for start in range(0, len(q), 64):
-            d2, far = _sq_dist(q[start:start + 64], r)
+        for start in range(0, len(q), 16):
+            at, ref = np.nonzero(_may_be_nearest(q[start:start + 16], r, k))
+            d2, far = _sq_dist(q[start + at], r[ref])
             # Order by (distance, id); ids break ties exactly.  Squared distances
             # keep ties that sqrt would merge.
-            best = np.lexsort((np.broadcast_to(rid, d2.shape), d2, far), axis=1)[:, :k]
-            at = np.repeat(np.arange(len(d2)), best.shape[1]), best.ravel()
-            out.append(pd.DataFrame({"qid": qid[start + at[0]], "rid": rid[at[1]], "far": far[at],
-                                     "dist": d2[at], "rlabel": rlab[at[1]]}))
+            order = np.lexsort((rid[ref], d2, far, at))
+            place = np.arange(len(at)) - np.searchsorted(at, at)  # at is in order, also when sorted
+            best = order[place < k]
+            out.append(pd.DataFrame({"qid": qid[start + at[best]], "rid": rid[ref[best]], "far": far[best],
+                                     "dist": d2[best], "rlabel": rlab[ref[best]]}))
         return pd.concat(out, ignore_index=True)
     return run
 

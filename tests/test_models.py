@@ -255,3 +255,14 @@ def test_approximate_neighbours_of_small_cells(spark):
     found = {(r["qid"], r["rid"]) for r in model.neighbours(q).collect()}
     true = {(r["qid"], r["rid"]) for r in nearest_neighbours(q, model.reference).collect()}
     assert len(found) == len(true) and len(found & true) >= 0.95 * len(true)
+
+
+def test_few_rows_can_be_among_the_nearest():
+    rng = np.random.default_rng(3)
+    scale = np.array([1, 1, 1e5, 1e9])  # the last one as large as account numbers
+    q, r = rng.normal(size=(20, 4)) * scale, rng.normal(size=(5000, 4)) * scale
+    r[7], r[100] = 1e200, q[3]
+    near = neighbors._may_be_nearest(q, r, 5)
+    nearest = np.argsort(((q[:, None] - r) ** 2).sum(axis=2), axis=1, kind="stable")[:, :5]
+    assert np.take_along_axis(near, nearest, axis=1).all()
+    assert near.sum() < 20 * 50
